@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from keelson.operators.running import running_sum_before
 
 TOTAL_TYPE = "decimal(22,2)"
+ITEM_STATE_DDL = "item_id bigint, event_seq bigint, live boolean, bill_id bigint, amount decimal(12,2)"
 
 
 def item_state(events: DataFrame) -> DataFrame:
@@ -68,7 +69,7 @@ def refresh_bill_totals(totals: DataFrame | None, items: DataFrame | None, event
     """Incremental step: new item state and totals with only the touched bills re-summed."""
     spark = events.sparkSession
     if items is None:
-        items = spark.createDataFrame([], "item_id bigint, event_seq bigint, live boolean, bill_id bigint, amount decimal(12,2)")
+        items = spark.createDataFrame([], ITEM_STATE_DDL)
     new_items = merge_item_state(items, events)
     touched = touched_bills(events, items)
     fresh = bill_totals(new_items, touched)

@@ -19,8 +19,8 @@ FROM leave_records l
 
 SALARY_CHANGE_MERGE_SQL = """
 WITH last AS (
-  SELECT salary_id, arg_max(op, change_seq) AS op, arg_max(after, change_seq) AS after
-  FROM salary_changes GROUP BY salary_id)
+  SELECT salary_id, r.op, r.after FROM (
+    SELECT salary_id, arg_max({'op': op, 'after': after}, change_seq) AS r FROM salary_changes GROUP BY salary_id))
 SELECT s.salary_id, s.staff_id, s.base_pay, s.allowances, s.deductions, s.effective_from
 FROM salaries s WHERE s.salary_id NOT IN (SELECT salary_id FROM last)
 UNION ALL
@@ -30,7 +30,8 @@ FROM last l LEFT JOIN salaries s ON s.salary_id = l.salary_id WHERE l.op <> 'DEL
 
 RECALC_NET_PAY_SQL = """
 WITH u AS (
-  SELECT salary_id, arg_max(after, change_seq) AS after FROM salary_changes WHERE op = 'UPDATE' GROUP BY salary_id)
+  SELECT salary_id, r.after FROM (
+    SELECT salary_id, arg_max({'after': after}, change_seq) AS r FROM salary_changes WHERE op = 'UPDATE' GROUP BY salary_id))
 SELECT p.payroll_id, p.salary_id, p.period_start, p.period_end,
   CASE WHEN u.salary_id IS NOT NULL
        THEN CAST(u.after.base_pay + u.after.allowances - u.after.deductions AS DECIMAL(10,2)) ELSE p.net_pay END AS net_pay,
