@@ -32,33 +32,30 @@ def transitive_closure(edges: DataFrame, stage: Stager, max_depth: int | None =
 
     Breadth-first: level ``d + 1`` extends level ``d`` by one edge and keeps
     only pairs not seen before, so each pair appears once at its least depth
-    and cycles end.  Raises if ``max_depth`` is set and still not converged.
+    and cycles end.  Each level is written once into a folder partitioned by
+    depth, which is also the set of known pairs.  Raises if ``max_depth`` is
+    set and the closure is still growing beyond it.
     """
     e = stage(edges.select("child", "parent"), "edges")
-    level = e.select(F.col("child").alias("child_id"), F.col("parent").alias("ancestor_id"))
-    level = stage(level, "closure")
-    levels = [level.withColumn("depth", F.lit(1))]
-    known = level
+    first = e.select(F.col("child").alias("child_id"), F.col("parent").alias("ancestor_id"))
+    level = stage.add_level(first, "closure", "depth", 1)
     depth = 1
     while True:
+        known = stage.levels(level, "closure").select("child_id", "ancestor_id")
         nxt = (
             level.join(e, level.ancestor_id == e.child)
             .select("child_id", F.col("parent").alias("ancestor_id"))
             .distinct()
             .join(known, ["child_id", "ancestor_id"], "left_anti")
         )
-        nxt = stage(nxt, "closure")
+        nxt = stage.add_level(nxt, "closure", "depth", depth + 1)
         if nxt.isEmpty():
             break
         depth += 1
         if max_depth is not None and depth > max_depth:
             raise RuntimeError(f"closure did not converge within {max_depth} levels")
-        levels.append(nxt.withColumn("depth", F.lit(depth)))
-        known = stage(known.unionByName(nxt), "known")
         level = nxt
-    out = levels[0]
-    for lv in levels[1:]:
-        out = out.unionByName(lv)
+    out = stage.levels(level, "closure")
     return out.select("child_id", "ancestor_id", F.col("depth").cast("int").alias("depth"))
 
 
@@ -68,6 +65,7 @@ def simple_paths(edges: DataFrame, stage: Stager, start: DataFrame | None = None
     Upward walks follow child -> parent; ``downward=True`` follows
     parent -> child.  ``start`` (one column ``node``) restricts the first node.
     Rows: ``(first, last, hops, nodes)`` with ``nodes`` the array of ids.
+    Each length is written once into a folder partitioned by hop count.
     """
     src, dst = ("parent", "child") if downward else ("child", "parent")
     e = stage(edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")), "edges")
@@ -77,21 +75,19 @@ def simple_paths(edges: DataFrame, stage: Stager, start: DataFrame | None = None
     level = first.where(F.col("src") != F.col("dst")).select(
         F.col("src").alias("first"), F.col("dst").alias("last"), F.array("src", "dst").alias("nodes")
     )
-    level = stage(level, "paths")
-    levels = [level]
+    hops = 1
+    level = stage.add_level(level, "paths", "hops", hops)
     while True:
         nxt = level.join(e, level["last"] == e["src"]).where(~F.array_contains("nodes", F.col("dst"))).select(
             "first", F.col("dst").alias("last"), F.concat("nodes", F.array("dst")).alias("nodes")
         )
-        nxt = stage(nxt, "paths")
+        nxt = stage.add_level(nxt, "paths", "hops", hops + 1)
         if nxt.isEmpty():
             break
-        levels.append(nxt)
+        hops += 1
         level = nxt
-    out = levels[0]
-    for lv in levels[1:]:
-        out = out.unionByName(lv)
-    return out.select("first", "last", (F.size("nodes") - 1).cast("int").alias("hops"), "nodes")
+    out = stage.levels(level, "paths")
+    return out.select("first", "last", F.col("hops").cast("int").alias("hops"), "nodes")
 
 
 def path_text(nodes: str = "nodes", sep: str = ">"):

@@ -9,20 +9,33 @@ written round instead of from the start.
 from __future__ import annotations
 
 import itertools
+import uuid
 
 from pyspark.sql import DataFrame
 
 
 class Stager:
-    """Writes DataFrames to numbered sub-folders of ``root`` and reads them back."""
+    """Writes DataFrames under ``root`` (a shared folder) and reads them back.
 
-    def __init__(self, root: str | None):
-        self.root = root.rstrip("/") if root else None
+    ``stage`` writes a one-off result; ``add_level`` writes one level of a
+    result that grows level by level into ``<table>/<column>=<n>``, and
+    ``levels`` reads all levels written so far, so earlier levels are never
+    rewritten.
+    """
+
+    def __init__(self, root: str):
+        self.root = f"{root.rstrip('/')}/{uuid.uuid4().hex[:12]}"
         self._n = itertools.count()
 
     def __call__(self, df: DataFrame, name: str = "step") -> DataFrame:
-        if self.root is None:
-            return df.checkpoint(eager=True)
         path = f"{self.root}/{name}-{next(self._n):05d}"
         df.write.parquet(path)
         return df.sparkSession.read.schema(df.schema).parquet(path)
+
+    def add_level(self, df: DataFrame, table: str, column: str, level: int) -> DataFrame:
+        path = f"{self.root}/{table}/{column}={level}"
+        df.write.parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path)
+
+    def levels(self, df_like: DataFrame, table: str) -> DataFrame:
+        return df_like.sparkSession.read.parquet(f"{self.root}/{table}")

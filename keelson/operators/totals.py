@@ -107,18 +107,19 @@ def active_rule_pairs(attendance: DataFrame, limits: DataFrame, max_rules: int =
 
 
 def gate_attendance(attendance: DataFrame, staff: DataFrame, limits: DataFrame, rule_key: str = "MAX_ABSENCE",
-                    chunk: Column | None = None) -> DataFrame:
+                    chunk: Column | None = None, prior: DataFrame | None = None) -> DataFrame:
     """Admit attendance rows in arrival order against the absence limit.
 
     Invalid rows (failing an attendance rule) never count.  Valid rows of a
     staff member are taken by ``recorded_at`` then ``attendance_id``; a row is
     rejected when the ABSENT rows admitted before it reach the threshold.  A
     count can only grow, so once a staff member reaches the limit every later
-    row is refused and none of those counts: the admitted ABSENT rows before a
-    row are exactly ``min(threshold, ABSENT rows before it)``, and the test is
-    a running count.  The running count is chunked by hour of arrival so a
-    staff member holding a third of all rows still spreads over many tasks.
-    Returns every input row with ``verdict`` in admitted / rejected / invalid.
+    row is refused and none of those counts: a row is decided by the ABSENT
+    rows before it (``prior`` admitted absences, ``(staff_id, absences)``,
+    plus a running count), and the test is a running count.  The running
+    count is chunked by hour of arrival so a staff member holding a third of
+    all rows still spreads over many tasks.  Returns every input row with
+    ``verdict`` in admitted / rejected / invalid.
     """
     checked, rules = attendance_rules(attendance, staff)
     checked = verdict(checked, rules, list(attendance.columns))
@@ -133,9 +134,29 @@ def gate_attendance(attendance: DataFrame, staff: DataFrame, limits: DataFrame,
         (F.col("status") == F.lit(ABSENT)).cast("bigint"),
         "__absent_before",
     )
+    if prior is not None:
+        counted = counted.join(prior.select("staff_id", F.col("absences").alias("__prior")), "staff_id", "left")
+        before = F.col("__absent_before") + F.coalesce(F.col("__prior"), F.lit(0).cast("bigint"))
+    else:
+        before = F.col("__absent_before")
     limit = threshold_value(limits, rule_key)
-    rejected = limit.isNotNull() & (F.col("__absent_before") >= limit)
+    rejected = limit.isNotNull() & (before >= limit)
     decided = counted.select(
         *attendance.columns, F.when(rejected, F.lit("rejected")).otherwise(F.lit("admitted")).alias("verdict")
     )
     return decided.unionByName(invalid)
+
+
+def admitted_absences(decided: DataFrame, prior: DataFrame | None = None) -> DataFrame:
+    """Per staff member: admitted ABSENT rows, added to ``prior`` counts, as ``(staff_id, absences)``."""
+    new = (
+        decided.where((F.col("verdict") == F.lit("admitted")) & (F.col("status") == F.lit(ABSENT)))
+        .groupBy("staff_id")
+        .agg(F.count(F.lit(1)).alias("__n"))
+    )
+    if prior is None:
+        return new.select("staff_id", F.col("__n").alias("absences"))
+    return prior.join(new, "staff_id", "full_outer").select(
+        "staff_id",
+        (F.coalesce(F.col("absences"), F.lit(0).cast("bigint")) + F.coalesce(F.col("__n"), F.lit(0).cast("bigint"))).alias("absences"),
+    )
