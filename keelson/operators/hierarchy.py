@@ -41,7 +41,7 @@ def transitive_closure(edges: DataFrame, stage: Stager, max_depth: int | None =
     level = stage.add_level(first, "closure", "depth", 1)
     depth = 1
     while True:
-        known = stage.levels(level, "closure").select("child_id", "ancestor_id")
+        known = stage.levels(level, "closure", "depth").select("child_id", "ancestor_id")
         nxt = (
             level.join(e, level.ancestor_id == e.child)
             .select("child_id", F.col("parent").alias("ancestor_id"))
@@ -55,7 +55,7 @@ def transitive_closure(edges: DataFrame, stage: Stager, max_depth: int | None =
         if max_depth is not None and depth > max_depth:
             raise RuntimeError(f"closure did not converge within {max_depth} levels")
         level = nxt
-    out = stage.levels(level, "closure")
+    out = stage.levels(level, "closure", "depth")
     return out.select("child_id", "ancestor_id", F.col("depth").cast("int").alias("depth"))
 
 
@@ -86,7 +86,7 @@ def simple_paths(edges: DataFrame, stage: Stager, start: DataFrame | None = None
             break
         hops += 1
         level = nxt
-    out = stage.levels(level, "paths")
+    out = stage.levels(level, "paths", "hops")
     return out.select("first", "last", F.col("hops").cast("int").alias("hops"), "nodes")
 
 

@@ -188,8 +188,7 @@ def highest_base_pay(salaries: DataFrame, staff: DataFrame) -> DataFrame:
         .select("salary_id", "staff_id", "base_pay")
         .join(staff.where(F.col("dept_id").isNotNull()).select("staff_id", "dept_id"), "staff_id")
     )
-    top = s.groupBy("dept_id").agg(F.max("base_pay").alias("base_pay"))
-    return s.join(top, ["dept_id", "base_pay"], "left_semi").select("dept_id", "salary_id", "staff_id", "base_pay")
+    return greatest_per_group(s, ["dept_id"], "base_pay").select("dept_id", "salary_id", "staff_id", "base_pay")
 
 
 def name_search(staff: DataFrame, prefix: str, fragment: str) -> DataFrame:
@@ -310,3 +309,14 @@ def department_peers(staff: DataFrame, departments: DataFrame, n: int = 1000, sa
         .orderBy("dept_name", "staff_id", "peer_id")
         .limit(n)
     )
+
+
+def greatest_per_group(df: DataFrame, key: list[str], measure: str) -> DataFrame:
+    """Rows at their group's maximum of ``measure``, ties kept; NULL measures never qualify.
+
+    The maximum is a partial aggregate joined back on ``(key, measure)``, so
+    no task has to hold a whole group the way a ranking window would.
+    """
+    present = df.where(F.col(measure).isNotNull())
+    top = present.groupBy(*key).agg(F.max(measure).alias(measure))
+    return present.join(top, [*key, measure], "left_semi")

@@ -12,6 +12,7 @@ import itertools
 import uuid
 
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 
 class Stager:
@@ -37,5 +38,7 @@ class Stager:
         df.write.parquet(path)
         return df.sparkSession.read.schema(df.schema).parquet(path)
 
-    def levels(self, df_like: DataFrame, table: str) -> DataFrame:
-        return df_like.sparkSession.read.parquet(f"{self.root}/{table}")
+    def levels(self, df_like: DataFrame, table: str, column: str) -> DataFrame:
+        """All levels of ``table``; ``df_like`` gives the data columns, ``column`` the level number."""
+        schema = T.StructType(df_like.schema.fields + [T.StructField(column, T.IntegerType())])
+        return df_like.sparkSession.read.schema(schema).parquet(f"{self.root}/{table}")
