@@ -68,10 +68,14 @@ def payroll_audit(staff: DataFrame, attendance: DataFrame, cutoff: str, as_of: s
 
 
 def audit_row(before_total: DataFrame, after_total: DataFrame, as_of: Column, key: str = "ALL") -> DataFrame:
-    """Join two one-row totals into one audit row."""
-    b = before_total.select(F.col("total").alias("bef_total"))
-    a = after_total.select(F.col("total").alias("aft_total"))
-    return b.crossJoin(a).select("bef_total", "aft_total", as_of.alias("changed_at"), F.lit(key).alias("key_col"))
+    """One audit row from two one-row totals, each read as a scalar subquery."""
+    spark = before_total.sparkSession
+    return spark.range(1).select(
+        before_total.select("total").scalar().alias("bef_total"),
+        after_total.select("total").scalar().alias("aft_total"),
+        as_of.alias("changed_at"),
+        F.lit(key).alias("key_col"),
+    )
 
 
 def threshold_value(limits: DataFrame, rule_key: str = "MAX_ABSENCE") -> Column:

@@ -34,7 +34,11 @@ class RiskModel:
 
 
 def monthly_features(attendance: DataFrame, staff: DataFrame, leave: DataFrame) -> DataFrame:
-    """One row per staff row and month of the attendance calendar with its monthly figures."""
+    """One row per staff row and month of the attendance calendar with its monthly figures.
+
+    The calendar runs from the first to the last month with attendance; each
+    staff row expands to it, so months without rows have zero counts.
+    """
     a = attendance.where(F.col("staff_id").isNotNull() & F.col("work_date").isNotNull())
     per_month = a.groupBy("staff_id", month_of("work_date").alias("month")).agg(
         F.count_if(F.col("status") == F.lit(ABSENT)).alias("absences"),
@@ -43,8 +47,9 @@ def monthly_features(attendance: DataFrame, staff: DataFrame, leave: DataFrame)
         F.count_if(~F.coalesce(F.col("status").isin(ABSENT, PRESENT, "LEAVE"), F.lit(False))).alias("other_rows"),
         F.count_if(F.datediff(utc_date("recorded_at"), F.col("work_date")) >= 2).alias("late_rows"),
     )
-    months = a.select(month_of("work_date").alias("month")).distinct()
-    grid = staff.select("staff_id").crossJoin(F.broadcast(months))
+    first = a.agg(F.min(month_of("work_date"))).scalar()
+    last = a.agg(F.max(month_of("work_date"))).scalar()
+    grid = staff.select("staff_id", F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).alias("month"))
     lv = leave.where(
         (F.col("status") == F.lit("Approved")) & F.col("end_date").isNotNull() & (F.col("end_date") >= F.col("start_date"))
     ).select("staff_id", F.explode(F.sequence("start_date", "end_date")).alias("day"))
