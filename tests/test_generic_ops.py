@@ -116,3 +116,19 @@ def test_generators(spark):
     stats = a.agg(F.min("salary_id"), F.max("salary_id"), F.min("period_start"), F.max("net_pay"), F.min("net_pay")).first()
     assert stats[0] >= 6 and stats[1] <= 1006 and stats[2] >= as_of - dt.timedelta(days=365)
     assert Decimal("0") <= stats[4] and stats[3] <= Decimal("1000000")
+
+
+def test_catalog_archive_rerun_duplicates(spark, tmp_dir):
+    from keelson.sources.catalog import append_to_table, clone_table, create_view, drop_table
+
+    src = spark.createDataFrame([(1, "a"), (1, "a"), (2, None)], "id bigint, v string")
+    archive = clone_table(spark, src, "archive_case", f"{tmp_dir}/archive")
+    assert archive.count() == 0 and archive.schema == src.schema
+    append_to_table(src.select("v", "id"), "archive_case")
+    assert sorted(map(tuple, spark.table("archive_case").collect()), key=repr) == sorted(map(tuple, src.collect()), key=repr)
+    append_to_table(src, "archive_case")
+    assert spark.table("archive_case").count() == 6
+    create_view(spark.table("archive_case").groupBy("id").count(), "archive_counts")
+    append_to_table(src, "archive_case")
+    assert {r["id"]: r["count"] for r in spark.sql("SELECT * FROM archive_counts").collect()} == {1: 6, 2: 3}
+    drop_table(spark, "archive_case")
