@@ -109,17 +109,14 @@ def active_rule_join(spark: SparkSession, base: str) -> DataFrame:
 def limit_gate(spark: SparkSession, base: str) -> DataFrame:
     """Admit attendance rows in arrival order against the active absence limit.
 
-    Admitted rows are stored as the attendance table; rejected and invalid
-    rows are written with their verdict.
+    The rows are written once, partitioned by verdict: ``verdict=admitted``
+    is the stored attendance table, ``verdict=rejected`` and
+    ``verdict=invalid`` hold the refused rows with their verdict.
     """
     t = Tables(spark, base)
-    root = new_run(spark, "limit_gate")
-    decided = T.gate_attendance(t.attendance, t.staff, t.business_limits)
-    decided.write.partitionBy("verdict").parquet(f"{root}/_decided")
-    back = spark.read.parquet(f"{root}/_decided")
-    back.where(F.col("verdict") == "admitted").drop("verdict").write.parquet(f"{root}/attendance")
-    back.where(F.col("verdict") != "admitted").write.parquet(f"{root}/refused")
-    return back.select("attendance_id", "staff_id", "verdict")
+    path = f"{new_run(spark, 'limit_gate')}/attendance_gated"
+    T.gate_attendance(t.attendance, t.staff, t.business_limits).write.partitionBy("verdict").parquet(path)
+    return spark.read.parquet(path).select("attendance_id", "staff_id", "verdict")
 
 
 def register_should_alert(spark: SparkSession, attendance: DataFrame, limits: DataFrame,
