@@ -6,6 +6,8 @@ inside each partition is the low part of ``monotonically_increasing_id``, and
 each partition's offset is the running sum of the earlier partitions' counts
 (one row per partition, so that window is tiny).  The tagged rows are
 materialized once, so counting and numbering see the same partitioning.
+Equal keys are split by scan position, so even a run of identical rows
+holding a large share of the table is spread over several partitions.
 """
 
 from __future__ import annotations
@@ -21,9 +23,12 @@ def assign_identity(df: DataFrame, col: str, order: list[str], start: int = 1, s
     """Add ``col`` numbered ``start .. start + n - 1`` in ``order``; ties numbered consecutively."""
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Scan position breaks ties, so a large run of equal keys can span partitions.
+    keyed = df.withColumn("__scan", F.monotonically_increasing_id())
+    sort = [*order, "__scan"]
     tagged = (
-        df.repartitionByRange(n_parts, *order)
-        .sortWithinPartitions(*order)
+        keyed.repartitionByRange(n_parts, *sort)
+        .sortWithinPartitions(*sort)
         .withColumn("__mono", F.monotonically_increasing_id())
     )
     if stage_path:
