@@ -9,10 +9,10 @@ ever replays a whole bill's history.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelson.operators.running import running_sum_before
+from keelson.operators.running import previous_in_key, running_sum_before
 
 TOTAL_TYPE = "decimal(22,2)"
 ITEM_STATE_DDL = "item_id bigint, event_seq bigint, live boolean, bill_id bigint, amount decimal(12,2)"
@@ -79,28 +79,20 @@ def refresh_bill_totals(totals: DataFrame | None, items: DataFrame | None, event
     return new_items, kept.unionByName(fresh)
 
 
-def event_deltas(events: DataFrame) -> DataFrame:
+def event_deltas(events: DataFrame, seq_chunk: int = 1 << 20) -> DataFrame:
     """Per event, its effect on bill totals: ``(batch_id, event_seq, bill_id, delta)`` rows.
 
-    Each event looks up the item's previous state with ``lag`` over the item's
-    own events (items are small groups).  It removes the old amount from the
-    bill the item was on, if the item was live, and adds the new amount to its
-    new bill unless it is a DELETE; either side is a touched bill even when its
-    delta is 0.
+    Each event looks up the item's previous event (chunked by sequence
+    number, so an item with a huge history still spreads over tasks).  It
+    removes the old amount from the bill the item was on, if the item was
+    live, and adds the new amount to its new bill unless it is a DELETE;
+    either side is a touched bill even when its delta is 0.  Copies of an
+    event share its ``event_seq`` and are dropped first.
     """
-    ev = events.dropDuplicates(["event_seq"])
-    w = Window.partitionBy("item_id").orderBy("event_seq")
-    prev = ev.select(
-        "batch_id",
-        "event_seq",
-        "item_id",
-        "op",
-        "bill_id",
-        "amount",
-        F.lag("op").over(w).alias("__pop"),
-        F.lag("bill_id").over(w).alias("__pbill"),
-        F.lag("amount").over(w).alias("__pamount"),
-    )
+    ev = events.dropDuplicates(["event_seq"]).select("batch_id", "event_seq", "item_id", "op", "bill_id", "amount")
+    prev = previous_in_key(
+        ev, ["item_id"], F.floor(F.col("event_seq") / F.lit(seq_chunk)), "event_seq", ["op", "bill_id", "amount"], "__p"
+    ).withColumnRenamed("__pbill_id", "__pbill")
     was_live = F.col("__pop").isNotNull() & (F.col("__pop") != F.lit("DELETE"))
     zero = F.lit(0).cast("decimal(12,2)")
     out_side = prev.where(was_live).select(
@@ -119,7 +111,7 @@ def bill_audit(events: DataFrame, seq_chunk: int = 1 << 20) -> DataFrame:
     a running sum of the earlier batches' deltas on that bill, computed in
     chunks of ``seq_chunk`` sequence numbers so a hot bill is not one task.
     """
-    deltas = event_deltas(events)
+    deltas = event_deltas(events, seq_chunk)
     order = events.groupBy("batch_id").agg(F.min("event_seq").alias("__first"))
     per_batch = (
         deltas.groupBy("batch_id", "bill_id").agg(F.sum("delta").alias("__delta")).join(order, "batch_id")

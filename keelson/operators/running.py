@@ -28,3 +28,26 @@ def running_sum_before(df: DataFrame, key: list[str], chunk: Column, order: list
     with_local = tagged.withColumn("__local", F.coalesce(F.sum("__v").over(local), F.lit(0)))
     joined = with_local.join(offsets, [*key, "__chunk"])
     return joined.withColumn(out, F.col("__offset") + F.col("__local")).drop("__chunk", "__v", "__offset", "__local")
+
+
+def previous_in_key(df: DataFrame, key: list[str], chunk: Column, order: str, cols: list[str], prefix: str = "prev_") -> DataFrame:
+    """Add ``prefix + col`` for each of ``cols``: the values on the previous row of the same key.
+
+    Rows are ordered by ``order`` (unique within a key).  Inside a chunk a
+    plain ``lag`` finds the previous row; the first row of a chunk takes the
+    last row of the key's nearest earlier non-empty chunk, found from one
+    pre-aggregated row per chunk.  No task sees more than one chunk of a key.
+    """
+    tagged = df.withColumn("__chunk", chunk)
+    local = Window.partitionBy(*key, "__chunk").orderBy(order)
+    packed = F.struct(*[F.col(c) for c in cols])
+    with_local = tagged.withColumn("__prev", F.lag(packed).over(local))
+    last = tagged.groupBy(*key, "__chunk").agg(F.max_by(packed, F.col(order)).alias("__last"))
+    over_chunks = Window.partitionBy(*key).orderBy("__chunk")
+    carried = last.select(*key, "__chunk", F.lag("__last").over(over_chunks).alias("__carry"))
+    joined = with_local.join(carried, [*key, "__chunk"])
+    prev = F.coalesce(F.col("__prev"), F.col("__carry"))
+    out = joined
+    for c in cols:
+        out = out.withColumn(f"{prefix}{c}", prev[c])
+    return out.drop("__chunk", "__prev", "__carry")

@@ -199,3 +199,10 @@ def test_remote_scan_round_trip_pushes_down(spark):
     assert "PushedFilters" in q._jdf.queryExecution().executedPlan().toString()
     part = remote_scan(spark, url, "PAY", ["salary_id"], F.col("salary_id") < 50, "salary_id", 0, 200, 4, {"driver": driver})
     assert part.count() == 50 and part.rdd.getNumPartitions() == 4
+
+
+def test_bill_audit_chunking_does_not_change_result(spark):
+    events = bill_events(spark, BILL_ROWS)
+    whole = sorted(map(tuple, B.bill_audit(events).collect()))
+    for chunk in (1, 2, 3):
+        assert sorted(map(tuple, B.bill_audit(events, seq_chunk=chunk).collect())) == whole
