@@ -176,3 +176,40 @@ def attendance_current(spark: SparkSession, base: str) -> DataFrame:
     table = upsert_current(empty, a)
     out = write_version(table, f"{new_run(spark, 'attendance_current')}/attendance_current")
     return out.select("staff_id", "work_date", "status", "hours_worked", "attendance_id")
+
+
+SALARY_HISTORY_SQL = """
+WITH c AS (SELECT DISTINCT change_seq, salary_id, op, after, changed_at FROM salary_changes)
+SELECT salary_id, change_seq, op, after.staff_id AS staff_id, after.base_pay AS base_pay, after.allowances AS allowances,
+       after.deductions AS deductions, changed_at AS valid_from,
+       lead(changed_at) OVER (PARTITION BY salary_id ORDER BY change_seq) AS valid_to
+FROM c
+"""
+
+
+def salary_history(spark: SparkSession, base: str, seq_chunk: int = 1 << 20) -> DataFrame:
+    """Every state a salary passed through, from the change feed, with its validity interval.
+
+    One row per change (copies of a change count once), in change_seq order
+    per salary: the state after it (NULL fields after a DELETE), valid from
+    its ``changed_at`` until the next change's ``changed_at`` (NULL for the
+    current state).  The next change is found with a chunked lookup, so a
+    salary with a very long history is not one task.
+    """
+    from keelson.operators.running import previous_in_key
+
+    c = Tables(spark, base).salary_changes.dropDuplicates(["change_seq"]).select(
+        "salary_id", "change_seq", "op", "after", "changed_at", (-F.col("change_seq")).alias("__rev")
+    )
+    nxt = previous_in_key(c, ["salary_id"], F.floor(F.col("__rev") / F.lit(seq_chunk)), "__rev", ["changed_at"], "__next_")
+    return nxt.select(
+        "salary_id",
+        "change_seq",
+        "op",
+        F.col("after.staff_id").alias("staff_id"),
+        F.col("after.base_pay").alias("base_pay"),
+        F.col("after.allowances").alias("allowances"),
+        F.col("after.deductions").alias("deductions"),
+        F.col("changed_at").alias("valid_from"),
+        F.col("__next_changed_at").alias("valid_to"),
+    )

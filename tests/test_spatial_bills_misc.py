@@ -206,3 +206,16 @@ def test_bill_audit_chunking_does_not_change_result(spark):
     whole = sorted(map(tuple, B.bill_audit(events).collect()))
     for chunk in (1, 2, 3):
         assert sorted(map(tuple, B.bill_audit(events, seq_chunk=chunk).collect())) == whole
+
+
+def test_previous_in_key_equals_plain_lag(spark):
+    from keelson.operators.running import previous_in_key
+
+    rng = random.Random(8)
+    rows = [(rng.choice([1, 1, 1, 2, 3]), i * 3 + rng.randrange(3), rng.choice(["a", "b", None])) for i in range(400)]
+    df = spark.createDataFrame(rows, "k bigint, seq bigint, v string")
+    w = Window.partitionBy("k").orderBy("seq")
+    want = sorted(map(tuple, df.select("k", "seq", F.lag("v").over(w).alias("p"), F.lag("seq").over(w).alias("ps")).collect()), key=repr)
+    for chunk in (1, 5, 64, 10_000):
+        got = previous_in_key(df, ["k"], F.floor(F.col("seq") / chunk), "seq", ["v", "seq"], "prev_")
+        assert sorted(map(tuple, got.select("k", "seq", "prev_v", "prev_seq").collect()), key=repr) == want
