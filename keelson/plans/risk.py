@@ -67,7 +67,7 @@ def monthly_features(attendance: DataFrame, staff: DataFrame, leave: DataFrame)
 
 
 def fit_absence_risk(attendance: DataFrame, staff: DataFrame, leave: DataFrame, monthly_limit: int = 4,
-                     threshold: float = 0.5) -> RiskModel:
+                     threshold: float = 0.5, max_iter: int = 20) -> RiskModel:
     """Train on past months, check on the last labelled month, and score every staff row."""
     feats = monthly_features(attendance, staff, leave).withColumn(
         "label", (F.col("next_absences") >= F.lit(monthly_limit)).cast("double")
@@ -77,18 +77,20 @@ def fit_absence_risk(attendance: DataFrame, staff: DataFrame, leave: DataFrame,
     labelled = feats.where(F.col("next_absences").isNotNull())
     held_month = labelled.agg(F.max("month")).first()[0]
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    lr = LogisticRegression(maxIter=50, regParam=0.01, elasticNetParam=0.0)
+    lr = LogisticRegression(maxIter=max_iter, regParam=0.01, elasticNetParam=0.0)
+    split = labelled.groupBy((F.col("month") < F.lit(held_month)).alias("train")).agg(
+        F.min("label").alias("lo"), F.max("label").alias("hi")
+    )
+    seen = {r["train"]: {r["lo"], r["hi"]} for r in split.collect()}
     auc = None
-    if held_month is not None:
-        train = assembler.transform(labelled.where(F.col("month") < F.lit(held_month)))
-        test = assembler.transform(labelled.where(F.col("month") == F.lit(held_month)))
-        if train.select("label").distinct().count() > 1:
-            check = lr.fit(train)
-            if test.select("label").distinct().count() > 1:
-                auc = BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(check.transform(test))
+    if len(seen.get(True, set())) > 1:
+        check = lr.fit(assembler.transform(labelled.where(F.col("month") < F.lit(held_month))))
+        if len(seen.get(False, set())) > 1:
+            test = assembler.transform(labelled.where(F.col("month") == F.lit(held_month)))
+            auc = BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(check.transform(test))
     full = assembler.transform(labelled)
     latest = feats.where(F.col("month") == F.lit(last))
-    if labelled.select("label").distinct().count() > 1:
+    if len(seen.get(True, set()) | seen.get(False, set())) > 1:
         model = lr.fit(full)
         scored = model.transform(assembler.transform(latest)).withColumn("risk", vector_to_array("probability")[1])
     else:
