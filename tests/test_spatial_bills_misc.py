@@ -219,3 +219,18 @@ def test_previous_in_key_equals_plain_lag(spark):
     for chunk in (1, 5, 64, 10_000):
         got = previous_in_key(df, ["k"], F.floor(F.col("seq") / chunk), "seq", ["v", "seq"], "prev_")
         assert sorted(map(tuple, got.select("k", "seq", "prev_v", "prev_seq").collect()), key=repr) == want
+
+
+def test_within_distance_matches_brute_force_everywhere(spark):
+    rng = random.Random(21)
+    rows, sid = [], 0
+    for clon, clat in [(179.95, 0.0), (-179.97, 45.0), (10.0, 89.95), (0.0, -89.9), (30.0, 60.0)]:
+        for _ in range(60):
+            sid += 1
+            rows.append((sid, ((clon + rng.uniform(-0.4, 0.4) + 180) % 360) - 180, max(-90.0, min(90.0, clat + rng.uniform(-0.2, 0.2)))))
+    sites = spark.createDataFrame(rows, "hospital_id bigint, lon double, lat double")
+    for qlon, qlat in [(179.99, 0.01), (-179.99, 45.0), (10.0, 89.99), (-150.0, -89.95), (30.0, 60.0)]:
+        for km in (5.0, 25.0):
+            got = {r["hospital_id"] for r in S.within_distance(sites, qlon, qlat, km).collect()}
+            want = {s for s, lo, la in rows if hav(qlon, qlat, lo, la) <= km}
+            assert got == want
