@@ -22,13 +22,13 @@ def assign_identity(df: DataFrame, col: str, order: list[str], start: int = 1, s
                     partitions: int | None = None) -> DataFrame:
     """Add ``col`` numbered ``start .. start + n - 1`` in ``order``; ties numbered consecutively."""
     spark = df.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Scan position breaks ties, so a large run of equal keys can span partitions.
     keyed = df.withColumn("__scan", F.monotonically_increasing_id())
     sort = [*order, "__scan"]
+    # Without an explicit count, adaptive execution sizes the ranges (merging adjacent ones keeps order).
+    ranged = keyed.repartitionByRange(partitions, *sort) if partitions else keyed.repartitionByRange(*sort)
     tagged = (
-        keyed.repartitionByRange(n_parts, *sort)
-        .sortWithinPartitions(*sort)
+        ranged.sortWithinPartitions(*sort)
         .withColumn("__mono", F.monotonically_increasing_id())
     )
     if stage_path:
