@@ -234,3 +234,20 @@ def test_within_distance_matches_brute_force_everywhere(spark):
             got = {r["hospital_id"] for r in S.within_distance(sites, qlon, qlat, km).collect()}
             want = {s for s, lo, la in rows if hav(qlon, qlat, lo, la) <= km}
             assert got == want
+
+
+def test_nearest_join_k_matches_brute_force(spark):
+    rng = random.Random(17)
+    sites = [(i, 179.9 + rng.uniform(-0.2, 0.2), rng.uniform(-0.1, 0.1)) for i in range(60)]
+    sites = [(i, ((lon + 180) % 360) - 180, lat) for i, lon, lat in sites]
+    sites.append((100, sites[3][1], sites[3][2]))  # same place as site 3: a tie
+    points = [(j, ((179.9 + rng.uniform(-0.2, 0.2) + 180) % 360) - 180, rng.uniform(-0.1, 0.1)) for j in range(40)]
+    sdf = spark.createDataFrame(sites, "hospital_id bigint, lon double, lat double")
+    pdf = spark.createDataFrame(points, "staff_id bigint, home_lon double, home_lat double")
+    got = {}
+    for r in S.nearest_join(pdf, sdf, 8.0, "staff_id", "hospital_id", "home_lon", "home_lat", k=3).collect():
+        got.setdefault(r["staff_id"], []).append((r["rank"], r["hospital_id"]))
+    for pid, plon, plat in points:
+        cands = sorted((hav(plon, plat, lo, la), s) for s, lo, la in sites if hav(plon, plat, lo, la) <= 8.0)[:3]
+        want = [(i + 1, s) for i, (_, s) in enumerate(cands)]
+        assert sorted(got.get(pid, [])) == want
