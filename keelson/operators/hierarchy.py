@@ -59,12 +59,14 @@ def transitive_closure(edges: DataFrame, stage: Stager, max_depth: int | None =
     return out.select("child_id", "ancestor_id", F.col("depth").cast("int").alias("depth"))
 
 
-def simple_paths(edges: DataFrame, stage: Stager, start: DataFrame | None = None, downward: bool = False) -> DataFrame:
+def simple_paths(edges: DataFrame, stage: Stager, start: DataFrame | None = None, downward: bool = False,
+                 max_hops: int | None = None) -> DataFrame:
     """All walks of one or more edges that never visit a node twice.
 
     Upward walks follow child -> parent; ``downward=True`` follows
-    parent -> child.  ``start`` (one column ``node``) restricts the first node.
-    Rows: ``(first, last, hops, nodes)`` with ``nodes`` the array of ids.
+    parent -> child.  ``start`` (one column ``node``) restricts the first node;
+    ``max_hops`` stops the walk at that length.  Rows: ``(first, last, hops,
+    nodes)`` with ``nodes`` the array of ids.
     Each length is written once into a folder partitioned by hop count.
     """
     src, dst = ("parent", "child") if downward else ("child", "parent")
@@ -77,7 +79,7 @@ def simple_paths(edges: DataFrame, stage: Stager, start: DataFrame | None = None
     )
     hops = 1
     level = stage.add_level(level, "paths", "hops", hops)
-    while True:
+    while max_hops is None or hops < max_hops:
         nxt = level.join(e, level["last"] == e["src"]).where(~F.array_contains("nodes", F.col("dst"))).select(
             "first", F.col("dst").alias("last"), F.concat("nodes", F.array("dst")).alias("nodes")
         )

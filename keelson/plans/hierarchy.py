@@ -141,11 +141,14 @@ def top_supervisor(spark: SparkSession, base: str) -> DataFrame:
     return H.farthest(paths).select(F.col("first").alias("employee_id"), F.col("last").alias("supervisor_id"), "hops")
 
 
-def descendants(spark: SparkSession, base: str, root: int = 100002) -> DataFrame:
-    """Everyone below ``root`` along downward paths, with level and the path from ``root``."""
+def descendants(spark: SparkSession, base: str, root: int = 100002, max_depth: int | None = None) -> DataFrame:
+    """Everyone below ``root`` along downward paths, with level and the path from ``root``.
+
+    All levels by default; ``max_depth`` keeps paths of at most that many steps.
+    """
     stage = Stager(new_run(spark, "descendants"))
     start = spark.range(1).select(F.lit(root).cast("bigint").alias("node"))
-    paths = H.simple_paths(_edges(spark, base), stage, start=start, downward=True)
+    paths = H.simple_paths(_edges(spark, base), stage, start=start, downward=True, max_hops=max_depth)
     return paths.select(F.col("last").alias("descendant_id"), F.col("hops").alias("level"), H.path_text().alias("path"))
 
 
