@@ -154,9 +154,19 @@ def status_counts(attendance: DataFrame, status: str = ABSENT, min_count: int =
     )
 
 
-def repeated_absence(attendance: DataFrame, status: str = ABSENT, min_count: int = 2) -> DataFrame:
-    """Staff ids (unknown and NULL included) with at least ``min_count`` rows of ``status``."""
-    return status_counts(attendance, status, min_count).select("staff_id", F.col("n").alias("absences"))
+def repeated_absence(attendance: DataFrame, status: str = ABSENT, min_count: int = 2, since: str | None = None,
+                     until: str | None = None) -> DataFrame:
+    """Staff ids (unknown and NULL included) with at least ``min_count`` rows of ``status``.
+
+    Over all time by default; ``since`` / ``until`` (inclusive dates) limit
+    the work dates counted, which prunes the scan as well.
+    """
+    a = attendance
+    if since is not None:
+        a = a.where(F.col("work_date") >= F.lit(since).cast("date"))
+    if until is not None:
+        a = a.where(F.col("work_date") <= F.lit(until).cast("date"))
+    return status_counts(a, status, min_count).select("staff_id", F.col("n").alias("absences"))
 
 
 def repeated_absence_named(attendance: DataFrame, staff: DataFrame, status: str = ABSENT, min_count: int = 2) -> DataFrame:

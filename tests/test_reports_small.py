@@ -90,6 +90,8 @@ def test_repeated_absence_trace(spark):
     assert {tuple(r) for r in R.repeated_absence(att, "Absent", 2).collect()} == {(4, 2), (11, 2)}
     named = R.repeated_absence_named(att, staff, "Absent", 2).collect()
     assert [(r["staff_id"], r["full_name"], r["absences"]) for r in named] == [(4, "F4 L4", 2)]
+    # Only 2025-10-02 onwards: staff 11 keeps two absences, staff 4 one.
+    assert {tuple(r) for r in R.repeated_absence(att, "Absent", 2, since="2025-10-02").collect()} == {(11, 2)}
     # Exact text: 'ABSENT' never matches 'Absent'.
     assert R.repeated_absence(att, "ABSENT", 1).count() == 0
 
