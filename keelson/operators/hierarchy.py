@@ -104,20 +104,35 @@ def farthest(paths: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame, nodes: DataFrame, stage: Stager) -> DataFrame:
-    """``(node, component)`` with the component's smallest node id, by min-label propagation.
-
-    Each round every node takes the smallest label among itself and its
-    neighbours; it stops when no label changes (after about the graph's
-    diameter in rounds).
+    """``(node, component)`` with the component's smallest node id.
+
+    Each round first links a node's larger neighbours to its smallest one, and
+    then its smaller neighbours likewise.  That shortens every path by a
+    constant factor, so the rounds grow with the logarithm of the diameter,
+    and ends when every node links to the smallest of its component.  No
+    neighbour list is ever gathered: both steps are a minimum per node and a
+    join.
     """
-    und = edges.where(F.col("child") != F.col("parent")).select(F.col("child").alias("u"), F.col("parent").alias("v"))
-    und = stage(und.unionByName(und.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct(), "undirected")
-    labels = stage(nodes.select("node", F.col("node").alias("label")), "labels")
+
+    def link(pairs: DataFrame, larger: bool) -> DataFrame:
+        """Link the larger (or smaller) neighbours ``v`` of each ``u`` to the smallest node around ``u``."""
+        least = pairs.groupBy("u").agg(F.min("v").alias("least")).select(
+            F.col("u").alias("around"), F.least("u", "least").alias("least"))
+        joined = pairs.join(least, pairs.u == least.around)
+        far = joined.where(F.col("v") > F.col("u")) if larger else joined.unionByName(
+            least.select(F.col("around").alias("u"), F.col("around").alias("v"), "around", "least"))
+        return far.where(F.col("v") != F.col("least")).select(F.col("v").alias("u"), F.col("least").alias("v")).distinct()
+
+    links = edges.where(F.col("child") != F.col("parent")).select(
+        F.greatest("child", "parent").alias("u"), F.least("child", "parent").alias("v")).distinct()
+    links, before = stage(links, "links"), None
     while True:
-        offered = und.join(labels, und.u == labels.node).select(F.col("v").alias("node"), "label")
-        new = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
-        new = stage(new, "labels")
-        changed = new.alias("n").join(labels.alias("o"), "node").where(F.col("n.label") != F.col("o.label"))
-        if changed.isEmpty():
-            return new.select("node", F.col("label").alias("component"))
-        labels = new
+        now = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first()
+        if now == before:
+            break
+        before = now
+        both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        links = stage(link(stage(link(both, larger=True), "links"), larger=False), "links")
+    roots = links.select(F.col("u").alias("member"), F.col("v").alias("root"))
+    return nodes.join(roots, nodes["node"] == roots["member"], "left").select(
+        "node", F.coalesce("root", "node").alias("component"))
