@@ -193,7 +193,7 @@ def decode(df: DataFrame, tokenizer: str, column: str = "token_ids", into: str =
 def unpack(packed: str) -> Column:
     """Packed token ids as an array of integers, with SQL functions only."""
     digits = F.hex(F.col(packed))
-    index = F.sequence(F.lit(0), F.length(digits) / 8 - 1)
+    index = F.sequence(F.lit(0), (F.length(digits) / 8 - 1).cast("int"))
     part = lambda i, k: F.substring(digits, (i * 8 + 1 + 2 * k).cast("int"), F.lit(2))
     one = lambda i: F.conv(F.concat(part(i, 3), part(i, 2), part(i, 1), part(i, 0)), 16, 10).cast("long")
     return F.when(F.length(digits) == 0, F.array().cast("array<bigint>")).otherwise(F.transform(index, one))
