@@ -32,7 +32,7 @@ from keelson.llm.texts import add_columns, free_name
 WORDS = r"'(?:[stmd]|re|ve|ll)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+"
 
 #: Encoded words a task remembers before it starts its table anew.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 100_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -170,10 +170,7 @@ def encode(df: DataFrame, tokenizer: str, column: str = "text", into: str = "tok
     shared = df.sparkSession.sparkContext.broadcast(load_vocabulary(tokenizer))
 
     def make(texts: pa.Array) -> dict[str, pa.Array]:
-        vocabulary, packed = shared.value, []
-        step = 500  # keeps the words of one round of encoding small
-        for i in range(0, len(texts), step):
-            packed += encode_texts(vocabulary, texts[i : i + step].to_pylist())
+        packed = encode_texts(shared.value, texts.to_pylist())
         return {into: pa.array(packed, pa.binary()), count: pa.array([len(p) // 4 for p in packed], pa.int64())}
 
     return add_columns(df, column, make, [T.StructField(into, T.BinaryType()), T.StructField(count, T.LongType())])

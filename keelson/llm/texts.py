@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: Rows worked on at once, so that a task holds the results of few texts besides its input.
+SLICE_ROWS = 500
+
 
 def flat_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of a string column in one array, and the ``n + 1`` offsets of its rows (NULL: empty)."""
@@ -50,9 +53,11 @@ def add_columns(df: DataFrame, column: str, make: Callable[[pa.Array], dict[str,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            made = make(batch.column(width))
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:width], *[made[f.name] for f in fields]], names=[*kept, *[f.name for f in fields]]
-            )
+            for i in range(0, batch.num_rows, SLICE_ROWS):
+                part = batch.slice(i, SLICE_ROWS)
+                made = make(part.column(width))
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns[:width], *[made[f.name] for f in fields]], names=[*kept, *[f.name for f in fields]]
+                )
 
     return given.mapInArrow(run, schema)

@@ -28,7 +28,7 @@ from keelson.llm.texts import add_columns
 LETTERS = re.compile(r"[^\W\d_]+")
 
 #: Words a scoring task remembers before it starts its table anew.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 100_000
 
 
 @dataclass(frozen=True)
@@ -151,6 +151,9 @@ class _WordWeights(dict):
         super().__init__()
         self.model = model
 
+    def __reduce__(self) -> tuple:
+        return _WordWeights, (self.model,)
+
     def __missing__(self, word: str) -> float:
         if len(self) > REMEMBERED_WORDS:
             self.clear()
@@ -160,12 +163,12 @@ class _WordWeights(dict):
 
 def score(docs: DataFrame, model: Model, text: str = "text", into: str = "toxicity") -> DataFrame:
     """Add the probability, from 0 to 1, that each whole text is toxic; NULL and empty texts get that of no words."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(_WordWeights(model))
 
     def make(texts: pa.Array) -> dict[str, pa.Array]:
-        weights = _WordWeights(shared.value)
+        weights = shared.value
         words = (set(LETTERS.findall((t.as_py() or "").lower())) for t in texts)
-        logits = np.array([sum(map(weights.__getitem__, sorted(w))) for w in words]) + shared.value.bias
+        logits = np.array([sum(map(weights.__getitem__, sorted(w))) for w in words]) + weights.model.bias
         return {into: pa.array(1 / (1 + np.exp(-np.clip(logits, -700, 700))), pa.float64())}
 
     return add_columns(docs, text, make, [T.StructField(into, T.DoubleType())])
