@@ -46,7 +46,7 @@ def merge_item_state(current: DataFrame, events: DataFrame) -> DataFrame:
 
 def bill_totals(items: DataFrame, bills: DataFrame) -> DataFrame:
     """Totals for the bills in ``bills`` (one column ``bill_id``): live item sum (0 if none) and count."""
-    live = items.where(F.col("live")).groupBy("bill_id").agg(
+    live = items.where(F.col("live")).join(bills, "bill_id", "left_semi").groupBy("bill_id").agg(
         F.sum("amount").alias("__sum"), F.count(F.lit(1)).alias("__n")
     )
     return bills.join(live, "bill_id", "left").select(

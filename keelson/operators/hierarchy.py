@@ -27,14 +27,13 @@ def clean_edges(lines: DataFrame, child: str = "employee_id", parent: str = "sup
     )
 
 
-def transitive_closure(edges: DataFrame, stage: Stager, max_depth: int | None = None) -> DataFrame:
+def transitive_closure(edges: DataFrame, stage: Stager) -> DataFrame:
     """Every ``(child_id, ancestor_id)`` reachable by one or more edges, with the fewest edges.
 
     Breadth-first: level ``d + 1`` extends level ``d`` by one edge and keeps
     only pairs not seen before, so each pair appears once at its least depth
     and cycles end.  Each level is written once into a folder partitioned by
-    depth, which is also the set of known pairs.  Raises if ``max_depth`` is
-    set and the closure is still growing beyond it.
+    depth, which is also the set of known pairs.
     """
     e = stage(edges.select("child", "parent"), "edges")
     first = e.select(F.col("child").alias("child_id"), F.col("parent").alias("ancestor_id"))
@@ -52,8 +51,6 @@ def transitive_closure(edges: DataFrame, stage: Stager, max_depth: int | None =
         if nxt.isEmpty():
             break
         depth += 1
-        if max_depth is not None and depth > max_depth:
-            raise RuntimeError(f"closure did not converge within {max_depth} levels")
         level = nxt
     out = stage.levels(level, "closure", "depth")
     return out.select("child_id", "ancestor_id", F.col("depth").cast("int").alias("depth"))

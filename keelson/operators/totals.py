@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelson.functions import active_threshold
 from keelson.operators.integrity import attendance_rules, verdict
 from keelson.operators.reports import ABSENT, PRESENT
-from keelson.operators.running import running_sum_before
 
 PAY_TYPE = "decimal(18,2)"
 
@@ -96,18 +95,46 @@ def limit_alert(staff: DataFrame, attendance: DataFrame, limits: DataFrame, rule
     )
 
 
-def active_rule_pairs(attendance: DataFrame, limits: DataFrame, max_rules: int = 10_000) -> DataFrame:
+def active_rule_pairs(attendance: DataFrame, limits: DataFrame) -> DataFrame:
     """Every exactly-ABSENT row paired with every rule whose ``active`` is exactly ``'Y'``.
 
-    The rule table is configuration, not data: its size is checked before it
-    is broadcast, so the product never becomes a large-by-large join.
+    The pairs are the result asked for; Spark picks the join by the size of the rules table.
     """
     rules = limits.where(F.col("active") == F.lit("Y")).select("rule_key", "threshold")
-    n_rules = rules.count()
-    if n_rules > max_rules:
-        raise ValueError(f"{n_rules} active rules exceed the broadcast bound of {max_rules}")
     absences = attendance.where(F.col("status") == F.lit(ABSENT)).select("attendance_id", "staff_id")
-    return absences.crossJoin(F.broadcast(rules)).select("attendance_id", "staff_id", "rule_key", "threshold")
+    return absences.crossJoin(rules).select("attendance_id", "staff_id", "rule_key", "threshold")
+
+
+def limit_cutoffs(absences: DataFrame, limit: Column, span: Column, prior: DataFrame | None = None) -> DataFrame:
+    """The row at which each staff member reaches ``limit``: ``(of, cutoff, copies, left)``.
+
+    Absences are counted per ``span`` of arrival time; only those of the span
+    that crosses the limit are ranked one by one.  ``cutoff`` is the row's
+    ``(recorded_at, attendance_id)``, ``copies`` how often it occurs and
+    ``left`` how many of these copies are still admitted.  A NULL ``cutoff``
+    marks a limit reached before (``prior``).
+    """
+    folded = absences.groupBy("staff_id", F.struct("recorded_at", "attendance_id").alias("at"), span.alias("span")).agg(
+        F.count(F.lit(1)).alias("n"))
+    before = lambda w: F.coalesce(F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    spans = folded.groupBy("staff_id", "span").agg(F.sum("n").alias("n")).withColumn(
+        "before", before(Window.partitionBy("staff_id").orderBy("span")))
+    due = limit.cast("bigint")
+    if prior is not None:
+        spans = spans.join(prior.select("staff_id", F.col("absences").alias("prior")), "staff_id", "left").withColumn(
+            "before", F.col("before") + F.coalesce(F.col("prior"), F.lit(0)))
+    crossing = spans.where((F.col("before") < due) & (F.col("before") + F.col("n") >= due)).select(
+        F.col("staff_id").alias("of"), F.col("span").alias("in_span"), "before")
+    inside = folded.join(crossing, (F.col("staff_id") == F.col("of")) & F.col("span").eqNullSafe(F.col("in_span")))
+    ranked = inside.withColumn("seen", F.col("before") + before(Window.partitionBy("of").orderBy("at")))
+    found = ranked.where((F.col("seen") < due) & (F.col("seen") + F.col("n") >= due)).select(
+        "of", F.col("at").alias("cutoff"), F.col("n").alias("copies"), (due - F.col("seen")).alias("left"))
+    if prior is None:
+        return found
+    reached = prior.where(F.col("absences") >= due).select(
+        F.col("staff_id").alias("of"), F.lit(None).cast(found.schema["cutoff"].dataType).alias("cutoff"),
+        F.lit(0).cast("bigint").alias("copies"), F.lit(0).cast("bigint").alias("left"))
+    return found.unionByName(reached)
 
 
 def gate_attendance(attendance: DataFrame, staff: DataFrame, limits: DataFrame, rule_key: str = "MAX_ABSENCE",
@@ -116,39 +143,30 @@ def gate_attendance(attendance: DataFrame, staff: DataFrame, limits: DataFrame,
 
     Invalid rows (failing an attendance rule) never count.  Valid rows of a
     staff member are taken by ``recorded_at`` then ``attendance_id``; a row is
-    rejected when the ABSENT rows admitted before it reach the threshold.  A
-    count can only grow, so once a staff member reaches the limit every later
-    row is refused and none of those counts: a row is decided by the ABSENT
-    rows before it (``prior`` admitted absences, ``(staff_id, absences)``,
-    plus a running count), and the test is a running count.  The running
-    count is chunked by hour of arrival so a staff member holding a third of
-    all rows still spreads over many tasks.  Returns every input row with
-    ``verdict`` in admitted / rejected / invalid.
+    rejected when the ABSENT rows admitted before it (``prior`` ones,
+    ``(staff_id, absences)``, included) reach the threshold.  So each staff
+    member has one row after which all others are refused.  It is found from
+    counts per hour of arrival (``chunk``) and joined back, and no window
+    holds all rows of a busy staff member.  A limit of 0 refuses every row.
+    Returns every input row with ``verdict`` in admitted / rejected / invalid.
     """
     checked, rules = attendance_rules(attendance, staff)
     checked = verdict(checked, rules, list(attendance.columns))
-    valid = checked.where(F.col("accepted")).drop("accepted", "failed_rules")
-    invalid = checked.where(~F.col("accepted")).select(*attendance.columns, F.lit("invalid").alias("verdict"))
-    chunk_col = chunk if chunk is not None else F.date_trunc("hour", F.col("recorded_at"))
-    counted = running_sum_before(
-        valid,
-        ["staff_id"],
-        chunk_col,
-        [F.col("recorded_at"), F.col("attendance_id")],
-        (F.col("status") == F.lit(ABSENT)).cast("bigint"),
-        "__absent_before",
-    )
-    if prior is not None:
-        counted = counted.join(prior.select("staff_id", F.col("absences").alias("__prior")), "staff_id", "left")
-        before = F.col("__absent_before") + F.coalesce(F.col("__prior"), F.lit(0).cast("bigint"))
-    else:
-        before = F.col("__absent_before")
     limit = threshold_value(limits, rule_key)
-    rejected = limit.isNotNull() & (before >= limit)
-    decided = counted.select(
-        *attendance.columns, F.when(rejected, F.lit("rejected")).otherwise(F.lit("admitted")).alias("verdict")
-    )
-    return decided.unionByName(invalid)
+    span = chunk if chunk is not None else F.date_trunc("hour", F.col("recorded_at"))
+    absences = checked.where(F.col("accepted") & (F.col("status") == F.lit(ABSENT)))
+    cutoffs = limit_cutoffs(absences, limit, span, prior)
+    at = F.struct("recorded_at", "attendance_id")
+    joined = checked.join(cutoffs, F.col("staff_id") == F.col("of"), "left")
+    split = F.col("accepted") & F.coalesce((at == F.col("cutoff")) & (F.col("copies") > F.col("left")), F.lit(False))
+    refused = F.coalesce(limit <= 0, F.lit(False)) | (F.col("of").isNotNull() & (F.col("cutoff").isNull() | (at > F.col("cutoff"))))
+    label = F.when(~F.col("accepted"), "invalid").when(refused, "rejected").otherwise("admitted")
+    plain = joined.where(~split).select(*attendance.columns, label.alias("verdict"))
+    # Exact copies of the cutoff row are counted one by one.
+    copy = F.row_number().over(Window.partitionBy("staff_id").orderBy("attendance_id"))
+    copies = joined.where(split).withColumn("copy", copy).select(
+        *attendance.columns, F.when(F.col("copy") > F.col("left"), "rejected").otherwise("admitted").alias("verdict"))
+    return plain.unionByName(copies)
 
 
 def admitted_absences(decided: DataFrame, prior: DataFrame | None = None) -> DataFrame:

@@ -65,7 +65,7 @@ r(child_id, ancestor_id) AS (SELECT c, p FROM e UNION SELECT r.child_id, e.p FRO
 SELECT s.p AS supervisor_id,
   (SELECT count(DISTINCT c) FROM e WHERE e.p = s.p AND e.c <> e.p) AS direct_reports,
   (SELECT count(DISTINCT child_id) FROM r WHERE r.ancestor_id = s.p AND r.child_id <> s.p) AS total_reports
-FROM (SELECT DISTINCT p FROM e) s
+FROM (SELECT DISTINCT p FROM e WHERE c <> p) s
 """
 
 INFER_TRANSITIVE_SQL = """
@@ -120,7 +120,7 @@ def span_of_control(spark: SparkSession, base: str) -> DataFrame:
         .groupBy(F.col("ancestor_id").alias("supervisor_id"))
         .agg(F.count_distinct("child_id").alias("total_reports"))
     )
-    return direct.join(total, "supervisor_id", "left").select(
+    return direct.where("direct_reports >= 1").join(total, "supervisor_id", "left").select(
         "supervisor_id", "direct_reports", F.coalesce(F.col("total_reports"), F.lit(0).cast("bigint")).alias("total_reports")
     )
 

@@ -36,20 +36,20 @@ def payroll_month_close(spark: SparkSession, base: str, month: str = "2025-12-01
 
     arrived = t.attendance.where(F.col("recorded_at") < cutoff_ts)
     decided = T.gate_attendance(arrived, t.staff, t.business_limits)
-    decided.write.partitionBy("verdict").parquet(f"{root}/_gated")
-    gated = spark.read.parquet(f"{root}/_gated")
+    decided.write.partitionBy("verdict").parquet(f"{root}/attendance_gated")
+    gated = spark.read.parquet(f"{root}/attendance_gated")
     admitted = gated.where(F.col("verdict") == "admitted").drop("verdict")
-    admitted.write.parquet(f"{root}/attendance")
-    gated.where(F.col("verdict") != "admitted").write.parquet(f"{root}/refused")
-    admitted = spark.read.parquet(f"{root}/attendance")
 
     before = T.attendance_pay(t.staff, admitted.where(F.col("recorded_at") < start_ts))
     after = write_version(T.attendance_pay(t.staff, admitted), f"{root}/attendance_pay")
     audit = T.audit_row(T.grand_total(before), T.grand_total(after), cutoff_ts)
     append(audit, f"{root}/payroll_audit")
 
-    salaries = write_version(C.merge_salary_changes(t.salaries, t.salary_changes), f"{root}/salaries")
-    payslips = write_version(C.recalc_net_pay(t.payslips, t.salary_changes), f"{root}/payslips")
+    # Changes made after the month, and payslips of later periods, belong to a later close.
+    changes = t.salary_changes.where(F.col("changed_at") < cutoff_ts)
+    due = t.payslips.where(F.coalesce(F.col("period_start") < F.lit(cutoff), F.lit(True)))
+    salaries = write_version(C.merge_salary_changes(t.salaries, changes), f"{root}/salaries")
+    payslips = write_version(C.recalc_net_pay(due, changes), f"{root}/payslips")
 
     summary = write_version(R.summarize_payroll(payslips, salaries, t.staff, t.departments), f"{root}/payroll_summary")
     write_version(R.department_gross_net(t.departments, t.staff, salaries, payslips), f"{root}/department_gross_net")

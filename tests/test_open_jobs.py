@@ -22,6 +22,7 @@ def test_risk_model_beats_chance_on_held_out_month(spark, sf001):
 def test_month_close_publishes_recalculated_summary(spark, odd):
     t = Tables(spark, odd)
     got = payroll_month_close(spark, odd)
-    want = R.summarize_payroll(C.recalc_net_pay(t.payslips, t.salary_changes),
-                               C.merge_salary_changes(t.salaries, t.salary_changes), t.staff, t.departments)
+    changes = t.salary_changes.where("changed_at < TIMESTAMP '2026-01-01 00:00:00Z'")  # later ones belong to a later close
+    want = R.summarize_payroll(C.recalc_net_pay(t.payslips, changes),
+                               C.merge_salary_changes(t.salaries, changes), t.staff, t.departments)
     assert as_multiset(got.collect()) == as_multiset(want.collect())
