@@ -42,7 +42,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Packed token ids of every document, with the text that they decode to."""
-    return bpe.decode(bpe.encode(docs, tokenizer_file()).drop("text"), tokenizer_file())
+    return bpe.encode(docs, tokenizer_file(), decoded="text")
 
 
 STAGES = [

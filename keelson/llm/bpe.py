@@ -159,21 +159,29 @@ def decode_ids(vocabulary: Vocabulary, packed: bytes | None) -> str:
     return b"".join(map(vocabulary.token_bytes.__getitem__, ids)).decode("utf-8", "replace")
 
 
-def encode(df: DataFrame, tokenizer: str, column: str = "text", into: str = "token_ids", count: str = "n_tokens") -> DataFrame:
+def encode(df: DataFrame, tokenizer: str, column: str = "text", into: str = "token_ids", count: str = "n_tokens",
+           decoded: str | None = None) -> DataFrame:
     """Add the token ids of every whole text, packed as little-endian unsigned 32-bit integers, and their number.
 
     NULL and empty texts give no tokens.  The strings of special tokens
     become their ids, as the tokenizer file asks.  ``tokenizer`` is the path
     of the tokenizer file on the machine that plans the job.  Columns named
-    like the new ones are replaced.
+    like the new ones are replaced.  ``decoded`` names a further column for
+    the text that the ids decode to; one Python worker a task then does both.
     """
     shared = df.sparkSession.sparkContext.broadcast(load_vocabulary(tokenizer))
 
     def make(texts: pa.Array) -> dict[str, pa.Array]:
         packed = encode_texts(shared.value, texts.to_pylist())
-        return {into: pa.array(packed, pa.binary()), count: pa.array([len(p) // 4 for p in packed], pa.int64())}
+        made = {into: pa.array(packed, pa.binary()), count: pa.array([len(p) // 4 for p in packed], pa.int64())}
+        if decoded is not None:
+            made[decoded] = pa.array([decode_ids(shared.value, p) for p in packed], pa.string())
+        return made
 
-    return add_columns(df, column, make, [T.StructField(into, T.BinaryType()), T.StructField(count, T.LongType())])
+    fields = [T.StructField(into, T.BinaryType()), T.StructField(count, T.LongType())]
+    if decoded is not None:
+        fields.append(T.StructField(decoded, T.StringType()))
+    return add_columns(df, column, make, fields)
 
 
 def decode(df: DataFrame, tokenizer: str, column: str = "token_ids", into: str = "text") -> DataFrame:
@@ -199,8 +207,7 @@ def unpack(packed: str) -> Column:
 def round_trip(df: DataFrame, tokenizer: str, key: str = "doc_id", column: str = "text") -> DataFrame:
     """Encode every text and decode it again: token count and digests of the ids and of the decoded text, per row."""
     text = free_name(df.select(key), "decoded")
-    ids = encode(df.select(key, column), tokenizer, column).select(key, "n_tokens", "token_ids")
-    return decode(ids, tokenizer, into=text).select(
+    return encode(df.select(key, column), tokenizer, column, decoded=text).select(
         key, "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2(F.col(text).cast("binary"), 256).alias("decoded_sha256"),

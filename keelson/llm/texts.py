@@ -59,5 +59,7 @@ def add_columns(df: DataFrame, column: str, make: Callable[[pa.Array], dict[str,
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns[:width], *[made[f.name] for f in fields]], names=[*kept, *[f.name for f in fields]]
                 )
+        # The worker process lives on for later tasks: give back the memory that Arrow holds for reuse.
+        pa.default_memory_pool().release_unused()
 
     return given.mapInArrow(run, schema)
