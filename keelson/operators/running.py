@@ -30,6 +30,21 @@ def running_sum_before(df: DataFrame, key: list[str], chunk: Column, order: list
     return joined.withColumn(out, F.col("__offset") + F.col("__local")).drop("__chunk", "__v", "__offset", "__local")
 
 
+def running_max(df: DataFrame, key: list[str], chunk: Column, order: str, value: str, out: str) -> DataFrame:
+    """Add ``out``: the largest ``value`` on this row and the earlier ones of the same key.
+
+    ``chunk`` must be non-decreasing along ``order`` within a key.
+    """
+    tagged = df.withColumn("__chunk", chunk)
+    earlier = Window.partitionBy(*key).orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = tagged.groupBy(*key, "__chunk").agg(F.max(value).alias("__max")).select(
+        *key, "__chunk", F.max("__max").over(earlier).alias("__carry")
+    )
+    local = Window.partitionBy(*key, "__chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    joined = tagged.withColumn("__local", F.max(value).over(local)).join(carried, [*key, "__chunk"])
+    return joined.withColumn(out, F.greatest("__local", "__carry")).drop("__chunk", "__local", "__carry")
+
+
 def previous_in_key(df: DataFrame, key: list[str], chunk: Column, order: str, cols: list[str], prefix: str = "prev_") -> DataFrame:
     """Add ``prefix + col`` for each of ``cols``: the values on the previous row of the same key.
 

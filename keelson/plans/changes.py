@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from keelson.operators import changes as C
 from keelson.operators.identity import assign_identity
+from keelson.operators.running import previous_in_key, running_max
 from keelson.plans._io import Tables, new_run
 from keelson.sources import write_version
 
@@ -123,26 +124,28 @@ def cascade_delete(spark: SparkSession, base: str) -> DataFrame:
     manifest sees either all five new tables or none of them.
     """
     t = Tables(spark, base)
-    tables = {
-        "staff": (t.staff, "staff_id"),
-        "salaries": (t.salaries, "salary_id"),
-        "payslips": (t.payslips, "payroll_id"),
-        "leave_records": (t.leave_records, "leave_id"),
-        "attendance": (t.attendance, "attendance_id"),
-    }
-    removed = C.cascade_targets(
-        t.staff, t.salaries, t.payslips, t.leave_records, t.attendance, F.col("active") == F.lit(False)
-    )
+    keys = {"staff": "staff_id", "salaries": "salary_id", "payslips": "payroll_id", "leave_records": "leave_id",
+            "attendance": "attendance_id"}
+    inactive = F.col("active") == F.lit(False)
+    removed = C.cascade_targets(t.staff, t.salaries, t.payslips, t.leave_records, t.attendance, inactive)
     root = new_run(spark, "cascade_delete")
     report = None
-    for name, (df, key) in tables.items():
+    for name, key in keys.items():
         part = removed[name].select(F.lit(name).alias("table_name"), F.col(key).alias("row_key"))
         report = part if report is None else report.unionByName(part)
     report = write_version(report, f"{root}/removed")
-    for name, (df, key) in tables.items():
-        gone_keys = report.where(F.col("table_name") == F.lit(name)).select(F.col("row_key").alias(key))
-        C.survivors(df, gone_keys, key).write.parquet(f"{root}/{name}")
-    spark.createDataFrame([(n,) for n in tables], "table_name string").coalesce(1).write.parquet(f"{root}/_manifest")
+    gone = lambda name: report.where(F.col("table_name") == F.lit(name)).select(F.col("row_key").alias(keys[name]))
+    staff_ids, salary_ids = gone("staff"), gone("salaries")
+    left = {
+        "staff": C.delete_where(t.staff, inactive),
+        "salaries": C.survivors(t.salaries, staff_ids, "staff_id"),
+        "payslips": C.survivors(t.payslips, salary_ids, "salary_id"),
+        "leave_records": C.survivors(t.leave_records, staff_ids, "staff_id"),
+        "attendance": C.survivors(t.attendance, staff_ids, "staff_id"),
+    }
+    for name, rows in left.items():
+        rows.select(*getattr(t, name).columns).write.parquet(f"{root}/{name}")
+    spark.createDataFrame([(n,) for n in keys], "table_name string").coalesce(1).write.parquet(f"{root}/_manifest")
     return report
 
 
@@ -164,26 +167,26 @@ def upsert_current(current: DataFrame, incoming: DataFrame) -> DataFrame:
     return best.select("staff_id", "work_date", "__w.status", "__w.hours_worked", "__w.attendance_id", "__w.recorded_at")
 
 
-def attendance_current(spark: SparkSession, base: str) -> DataFrame:
+def attendance_current(spark: SparkSession, base: str, current: str | None = None, into: str | None = None) -> DataFrame:
     """Current attendance per staff and day, later records replacing earlier ones.
 
-    The attendance rows are upserted into an (initially empty) current table
-    keyed by staff and day, which is written as a new version.
+    The attendance rows are upserted into the current table in the folder
+    ``current`` (none: an empty one), keyed by staff and day.  The result is
+    a new version in the new folder ``into``, by default in the work area.
     """
-    t = Tables(spark, base)
-    a = t.attendance
-    empty = a.limit(0)
-    table = upsert_current(empty, a)
-    out = write_version(table, f"{new_run(spark, 'attendance_current')}/attendance_current")
+    a = Tables(spark, base).attendance
+    stored = a.limit(0) if current is None else spark.read.parquet(current)
+    out = write_version(upsert_current(stored, a), into or f"{new_run(spark, 'attendance_current')}/attendance_current")
     return out.select("staff_id", "work_date", "status", "hours_worked", "attendance_id")
 
 
 SALARY_HISTORY_SQL = """
-WITH c AS (SELECT DISTINCT change_seq, salary_id, op, after, changed_at FROM salary_changes)
+WITH c AS (SELECT DISTINCT change_seq, salary_id, op, after, changed_at FROM salary_changes),
+f AS (SELECT *, max(changed_at) OVER (PARTITION BY salary_id ORDER BY change_seq) AS valid_from FROM c)
 SELECT salary_id, change_seq, op, after.staff_id AS staff_id, after.base_pay AS base_pay, after.allowances AS allowances,
-       after.deductions AS deductions, changed_at AS valid_from,
-       lead(changed_at) OVER (PARTITION BY salary_id ORDER BY change_seq) AS valid_to
-FROM c
+       after.deductions AS deductions, valid_from,
+       lead(valid_from) OVER (PARTITION BY salary_id ORDER BY change_seq) AS valid_to
+FROM f
 """
 
 
@@ -191,17 +194,17 @@ def salary_history(spark: SparkSession, base: str, seq_chunk: int = 1 << 20) ->
     """Every state a salary passed through, from the change feed, with its validity interval.
 
     One row per change (copies of a change count once), in change_seq order
-    per salary: the state after it (NULL fields after a DELETE), valid from
-    its ``changed_at`` until the next change's ``changed_at`` (NULL for the
-    current state).  The next change is found with a chunked lookup, so a
-    salary with a very long history is not one task.
+    per salary: the state after it (NULL fields after a DELETE), valid until
+    the next state starts (NULL for the current state).  A state starts at
+    the latest ``changed_at`` seen so far for its salary: writers' clocks
+    differ, and no interval ends before it begins.  Both lookups are chunked,
+    so a salary with a very long history is not one task.
     """
-    from keelson.operators.running import previous_in_key
-
     c = Tables(spark, base).salary_changes.dropDuplicates(["change_seq"]).select(
         "salary_id", "change_seq", "op", "after", "changed_at", (-F.col("change_seq")).alias("__rev")
     )
-    nxt = previous_in_key(c, ["salary_id"], F.floor(F.col("__rev") / F.lit(seq_chunk)), "__rev", ["changed_at"], "__next_")
+    started = running_max(c, ["salary_id"], F.floor(F.col("change_seq") / F.lit(seq_chunk)), "change_seq", "changed_at", "valid_from")
+    nxt = previous_in_key(started, ["salary_id"], F.floor(F.col("__rev") / F.lit(seq_chunk)), "__rev", ["valid_from"], "__next_")
     return nxt.select(
         "salary_id",
         "change_seq",
@@ -210,6 +213,6 @@ def salary_history(spark: SparkSession, base: str, seq_chunk: int = 1 << 20) ->
         F.col("after.base_pay").alias("base_pay"),
         F.col("after.allowances").alias("allowances"),
         F.col("after.deductions").alias("deductions"),
-        F.col("changed_at").alias("valid_from"),
-        F.col("__next_changed_at").alias("valid_to"),
+        "valid_from",
+        F.col("__next_valid_from").alias("valid_to"),
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.functions import net_of
+from keelson.functions import month_of, net_of, utc_date
 from keelson.operators import reports as R
 from keelson.plans._io import Tables
 
@@ -103,6 +103,11 @@ FROM payslips p JOIN salaries s ON p.salary_id = s.salary_id
 WHERE p.net_pay <> s.base_pay + s.allowances - s.deductions
 """
 
+PAYSLIP_DUPLICATES_SQL = """
+SELECT date_trunc('month', min(issued_at) AT TIME ZONE 'UTC')::DATE AS issue_month, payroll_id, count(*) AS copies
+FROM payslips GROUP BY payroll_id HAVING count(*) >= 2
+"""
+
 
 def payroll_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per department name: staff paid, total and average stored net pay.
@@ -203,3 +208,11 @@ def payslip_net_mismatch(spark: SparkSession, base: str) -> DataFrame:
             (F.col("stored_net") - F.col("computed_net")).cast("decimal(13,2)").alias("difference"),
         )
     )
+
+
+def payslip_duplicates_report(spark: SparkSession, base: str) -> DataFrame:
+    """Payslip ids delivered more than once, with the month of issue and the number of copies."""
+    counted = Tables(spark, base).payslips.groupBy("payroll_id").agg(
+        F.min("issued_at").alias("issued_at"), F.count(F.lit(1)).alias("copies")
+    )
+    return counted.where(F.col("copies") >= 2).select(month_of(utc_date("issued_at")).alias("issue_month"), "payroll_id", "copies")

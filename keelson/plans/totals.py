@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from keelson.operators import bills as B
 from keelson.operators import totals as T
-from keelson.plans._io import Tables, new_run
+from keelson.plans._io import Tables, lasting_log, new_run
 from keelson.sources import append, write_version
 
 RECALC_ATTENDANCE_PAY_SQL = """
@@ -79,19 +79,23 @@ def recalc_attendance_pay(spark: SparkSession, base: str, rate: int = 1000, floo
 
 
 def payroll_audit(spark: SparkSession, base: str, cutoff: str = "2025-01-01 00:00:00Z",
-                  as_of: str = "2026-01-01 00:00:00Z") -> DataFrame:
+                  as_of: str = "2026-01-01 00:00:00Z", log: str | None = None) -> DataFrame:
     """One audit row: grand total pay before (rows recorded before ``cutoff``) and after all rows.
 
-    The before state is written as its own pay table before the after state
-    is computed, so it stays readable; the audit row is appended to the log.
+    Both states are written as pay tables of their own, so the before state
+    stays readable, and the totals are taken from them.  The row is appended
+    to the audit log in the folder ``log`` (by default one in the work area
+    that all runs share); only this run's row is returned.
     """
     t = Tables(spark, base)
     root = new_run(spark, "payroll_audit")
     before_pay = T.attendance_pay(t.staff, t.attendance.where(F.col("recorded_at") < F.lit(cutoff).cast("timestamp")))
-    write_version(before_pay, f"{root}/pay_before")
-    row = T.payroll_audit(t.staff, t.attendance, cutoff, as_of)
-    append(row, f"{root}/payroll_audit")
-    return spark.read.schema(row.schema).parquet(f"{root}/payroll_audit")
+    before = write_version(before_pay, f"{root}/pay_before")
+    after = write_version(T.attendance_pay(t.staff, t.attendance), f"{root}/pay")
+    row = T.audit_row(T.grand_total(before), T.grand_total(after), F.lit(as_of).cast("timestamp"))
+    row = write_version(row, f"{root}/payroll_audit")
+    append(row, log or lasting_log(spark, "payroll_audit"))
+    return row
 
 
 def limit_alert(spark: SparkSession, base: str) -> DataFrame:
@@ -161,10 +165,12 @@ def recalc_bill_totals(spark: SparkSession, base: str) -> DataFrame:
     return write_version(totals, f"{root}/bill_totals")
 
 
-def bill_audit(spark: SparkSession, base: str) -> DataFrame:
-    """Per change batch, each touched bill's total before and after it; appended to the audit log."""
-    events = Tables(spark, base).bill_events
-    root = new_run(spark, "bill_audit")
-    audit = B.bill_audit(events)
-    append(audit, f"{root}/bill_audit")
-    return spark.read.schema(audit.schema).parquet(f"{root}/bill_audit")
+def bill_audit(spark: SparkSession, base: str, log: str | None = None) -> DataFrame:
+    """Per change batch, each touched bill's total before and after it.
+
+    The rows are appended to the audit log in the folder ``log`` (by default
+    one in the work area that all runs share); only this run's are returned.
+    """
+    audit = write_version(B.bill_audit(Tables(spark, base).bill_events), f"{new_run(spark, 'bill_audit')}/bill_audit")
+    append(audit, log or lasting_log(spark, "bill_audit"))
+    return audit

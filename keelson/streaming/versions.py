@@ -2,11 +2,30 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 
+def read_if_present(spark: SparkSession, path: str, schema: T.StructType, base_path: str | None = None) -> DataFrame | None:
+    """The Parquet rows at ``path`` (a pattern may be given), or None when nothing is there.
+
+    Only a missing path counts as "nothing there"; any other failure is
+    raised, so an unreadable table never passes for an empty one.
+    """
+    reader = spark.read.schema(schema)
+    if base_path:
+        reader = reader.option("basePath", base_path)
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 class BatchVersions:
     """A table whose version ``n`` is written by micro-batch ``n`` to ``<root>/v=<n>``.
 
@@ -31,12 +50,9 @@ class BatchVersions:
         df.write.mode("overwrite").parquet(self.path(version))
 
     def latest(self) -> int | None:
-        """Newest version present in the folder (found by partition discovery)."""
-        try:
-            row = self.spark.read.parquet(self.root).agg(F.max("v").alias("v")).first()
-        except Exception:
-            return None
-        return None if row is None or row["v"] is None else int(row["v"])
+        """Newest version present in the folder (found by partition discovery), None before the first."""
+        versions = read_if_present(self.spark, self.root, T.StructType([*self.schema.fields, T.StructField("v", T.IntegerType())]))
+        return None if versions is None else versions.agg(F.max("v")).first()[0]
 
 
 def run_available(query: StreamingQuery) -> int | None:

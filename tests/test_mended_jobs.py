@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from keelson.operators import integrity as I
 from keelson.operators import totals as T
-from keelson.plans import loads, month_close, sites
+from keelson.plans import changes, loads, month_close, sites, totals
 from keelson.plans._io import Tables
 from keelson.sources.catalog import drop_table
+from tests.conftest import as_multiset
 
 
 def test_any_number_of_rules(spark):
@@ -59,3 +60,24 @@ def test_month_close_ignores_what_came_later(spark, sf001):
     month_close.payroll_month_close(spark, sf001, "2025-12-01")
     late = spark.table("payroll_summary_closed").agg(F.sum(F.col(spark.table("payroll_summary_closed").columns[-1]).cast("double"))).first()[0]
     assert early < late
+
+
+def test_tables_and_logs_grow_over_runs(spark, sf001, tmp_dir):
+    target, log = f"{tmp_dir}/attendance", f"{tmp_dir}/log"
+    accepted = loads.attendance_load(spark, sf001, target).where("accepted").count()
+    loads.attendance_load(spark, sf001, target)
+    assert spark.read.parquet(target).count() == 2 * accepted
+    assert totals.payroll_audit(spark, sf001, log=log).count() == totals.payroll_audit(spark, sf001, log=log).count() == 1
+    assert spark.read.parquet(log).count() == 2
+
+
+def test_current_attendance_continues_from_the_stored_table(spark, sf001, tmp_dir):
+    first = changes.attendance_current(spark, sf001, into=f"{tmp_dir}/one")
+    again = changes.attendance_current(spark, sf001, current=f"{tmp_dir}/one", into=f"{tmp_dir}/two")
+    assert first.exceptAll(again).isEmpty() and again.exceptAll(first).isEmpty()
+
+
+def test_salary_states_never_end_before_they_begin(spark, sf001):
+    history = changes.salary_history(spark, sf001, seq_chunk=50)
+    assert history.where("valid_to < valid_from").isEmpty()
+    assert as_multiset(history.collect()) == as_multiset(changes.salary_history(spark, sf001).collect())
