@@ -27,6 +27,25 @@ def clean_edges(lines: DataFrame, child: str = "employee_id", parent: str = "sup
     )
 
 
+def looping_edges(edges: DataFrame, stage: Stager) -> DataFrame:
+    """``edges`` without those that can't lie on a loop.
+
+    Each round drops the edges whose child leads nobody or whose parent
+    reports to nobody, until none is left to drop; loops and the chains
+    between them stay.
+    """
+    left = stage(edges.select("child", "parent"), "edges")
+    size = left.count()
+    while size:
+        inner = left.join(left.select(F.col("parent").alias("child")), "child", "left_semi").join(
+            left.select(F.col("child").alias("parent")), "parent", "left_semi")
+        left, before = stage(inner.select("child", "parent"), "edges"), size
+        size = left.count()
+        if size == before:
+            break
+    return left
+
+
 def transitive_closure(edges: DataFrame, stage: Stager) -> DataFrame:
     """Every ``(child_id, ancestor_id)`` reachable by one or more edges, with the fewest edges.
 

@@ -169,12 +169,16 @@ def repeated_absence(attendance: DataFrame, status: str = ABSENT, min_count: int
     return status_counts(a, status, min_count).select("staff_id", F.col("n").alias("absences"))
 
 
-def repeated_absence_named(attendance: DataFrame, staff: DataFrame, status: str = ABSENT, min_count: int = 2) -> DataFrame:
-    """Known staff with at least ``min_count`` absences, most first, then by staff id."""
-    counts = status_counts(attendance.where(F.col("staff_id").isNotNull()), status, min_count)
+def repeated_absence_named(attendance: DataFrame, staff: DataFrame, status: str = ABSENT, min_count: int = 2,
+                           since: str | None = None, until: str | None = None) -> DataFrame:
+    """Known staff with at least ``min_count`` absences, most first, then by staff id.
+
+    ``since`` / ``until`` limit the work dates as in :func:`repeated_absence`.
+    """
+    counts = repeated_absence(attendance.where(F.col("staff_id").isNotNull()), status, min_count, since, until)
     return (
         counts.join(staff.select("staff_id", full_name().alias("full_name")), "staff_id")
-        .select("staff_id", "full_name", F.col("n").alias("absences"))
+        .select("staff_id", "full_name", "absences")
         .orderBy(F.col("absences").desc(), F.col("staff_id").asc())
     )
 

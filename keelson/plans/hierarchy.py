@@ -101,7 +101,7 @@ def ancestor_closure(spark: SparkSession, base: str) -> DataFrame:
 def reporting_cycles(spark: SparkSession, base: str) -> DataFrame:
     """Employees whose reporting lines lead back to themselves, with the shortest loop."""
     stage = Stager(new_run(spark, "reporting_cycles"))
-    closure = H.transitive_closure(_edges(spark, base), stage)
+    closure = H.transitive_closure(H.looping_edges(_edges(spark, base), stage), stage)
     return closure.where(F.col("child_id") == F.col("ancestor_id")).select(
         F.col("child_id").alias("employee_id"), F.col("depth").alias("cycle_length")
     )

@@ -144,10 +144,10 @@ def repeated_absence(spark: SparkSession, base: str) -> DataFrame:
     return R.repeated_absence(Tables(spark, base).attendance, "ABSENT", 2)
 
 
-def repeated_absence_named(spark: SparkSession, base: str) -> DataFrame:
-    """Known staff with at least two absences, named, most absences first."""
+def repeated_absence_named(spark: SparkSession, base: str, since: str | None = None, until: str | None = None) -> DataFrame:
+    """Known staff with at least two absences, named, most absences first; all time, or the given work dates."""
     t = Tables(spark, base)
-    return R.repeated_absence_named(t.attendance, t.staff, "ABSENT", 2)
+    return R.repeated_absence_named(t.attendance, t.staff, "ABSENT", 2, since, until)
 
 
 def absences_per_staff(spark: SparkSession, base: str) -> DataFrame:

@@ -67,8 +67,12 @@ def monthly_features(attendance: DataFrame, staff: DataFrame, leave: DataFrame)
 
 
 def fit_absence_risk(attendance: DataFrame, staff: DataFrame, leave: DataFrame, monthly_limit: int = 4,
-                     threshold: float = 0.5, max_iter: int = 20) -> RiskModel:
-    """Train on past months, check on the last labelled month, and score every staff row."""
+                     threshold: float = 0.5, max_iter: int = 20, check: bool = True) -> RiskModel:
+    """Train on past months and score every staff row.
+
+    With ``check``, a second model without the last labelled month is tried on
+    that month, for ``held_out_auc``.
+    """
     feats = monthly_features(attendance, staff, leave).withColumn(
         "label", (F.col("next_absences") >= F.lit(monthly_limit)).cast("double")
     )
@@ -83,11 +87,11 @@ def fit_absence_risk(attendance: DataFrame, staff: DataFrame, leave: DataFrame,
     )
     seen = {r["train"]: {r["lo"], r["hi"]} for r in split.collect()}
     auc = None
-    if len(seen.get(True, set())) > 1:
-        check = lr.fit(assembler.transform(labelled.where(F.col("month") < F.lit(held_month))))
+    if check and len(seen.get(True, set())) > 1:
+        trial = lr.fit(assembler.transform(labelled.where(F.col("month") < F.lit(held_month))))
         if len(seen.get(False, set())) > 1:
             test = assembler.transform(labelled.where(F.col("month") == F.lit(held_month)))
-            auc = BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(check.transform(test))
+            auc = BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(trial.transform(test))
     full = assembler.transform(labelled)
     latest = feats.where(F.col("month") == F.lit(last))
     if len(seen.get(True, set()) | seen.get(False, set())) > 1:
@@ -103,10 +107,11 @@ def fit_absence_risk(attendance: DataFrame, staff: DataFrame, leave: DataFrame,
         (F.col("risk") >= F.lit(threshold)).alias("likely"),
         F.col("absences").alias("absences_this_month"),
     )
+    feats.unpersist()
     return RiskModel(out, auc, held_month)
 
 
 def absence_risk_model(spark: SparkSession, base: str, monthly_limit: int = 4) -> DataFrame:
     """Risk, per staff member, of reaching ``monthly_limit`` absences in the month after the data ends."""
     t = Tables(spark, base)
-    return fit_absence_risk(t.attendance, t.staff, t.leave_records, monthly_limit).scores
+    return fit_absence_risk(t.attendance, t.staff, t.leave_records, monthly_limit, check=False).scores

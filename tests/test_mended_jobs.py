@@ -3,11 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
+from keelson.functions import haversine_km
+from keelson.operators import hierarchy as H
 from keelson.operators import integrity as I
+from keelson.operators import reports as R
+from keelson.operators import spatial
 from keelson.operators import totals as T
+from keelson.operators.stage import Stager
 from keelson.plans import changes, loads, month_close, sites, totals
 from keelson.plans._io import Tables
 from keelson.sources.catalog import drop_table
@@ -81,3 +87,50 @@ def test_salary_states_never_end_before_they_begin(spark, sf001):
     history = changes.salary_history(spark, sf001, seq_chunk=50)
     assert history.where("valid_to < valid_from").isEmpty()
     assert as_multiset(history.collect()) == as_multiset(changes.salary_history(spark, sf001).collect())
+
+
+def test_cascade_leaves_rows_of_the_remaining_staff(spark, sf001):
+    t = Tables(spark, sf001)
+    removed = changes.cascade_delete(spark, sf001)
+    root = removed.inputFiles()[0].split("/removed")[0]
+    kept = {n: spark.read.parquet(f"{root}/{n}") for n in ("staff", "salaries", "payslips", "leave_records", "attendance")}
+    gone = {r.table_name: r["count"] for r in removed.groupBy("table_name").count().collect()}
+    for name, rows in kept.items():
+        assert rows.columns == getattr(t, name).columns
+        assert rows.count() == getattr(t, name).count() - gone.get(name, 0)
+    inactive = t.staff.where(~F.col("active")).select("staff_id")
+    assert gone["staff"] == inactive.count() > 0
+    for name in ("staff", "salaries", "leave_records", "attendance"):
+        assert kept[name].join(inactive, "staff_id", "left_semi").isEmpty()
+    assert {r.table_name for r in spark.read.parquet(f"{root}/_manifest").collect()} == set(kept)
+
+
+def test_only_edges_between_loops_are_searched_for_cycles(spark, tmp_path):
+    loops = [(1, 2), (2, 1), (2, 5), (5, 6), (6, 5), (9, 9)]
+    chains = [(10, 1), (11, 10), (6, 20), (20, 21), (30, 31)]
+    edges = spark.createDataFrame(loops + chains, "child long, parent long")
+    left = H.looping_edges(edges, Stager(str(tmp_path)))
+    assert sorted(map(tuple, left.collect())) == sorted(loops)
+    assert H.looping_edges(edges.where("child >= 10"), Stager(str(tmp_path))).isEmpty()
+
+
+def test_named_absences_of_a_period(spark):
+    staff = spark.createDataFrame([(1, "A", "B"), (2, "C", "D")], "staff_id long, first_name string, last_name string")
+    days = [(1, dt.date(2025, 1, 1)), (1, dt.date(2025, 2, 1)), (2, dt.date(2025, 2, 1)), (2, dt.date(2025, 2, 28))]
+    att = spark.createDataFrame([(s, d, "ABSENT") for s, d in days], "staff_id long, work_date date, status string")
+    named = lambda **period: [r.staff_id for r in R.repeated_absence_named(att, staff, **period).collect()]
+    assert named() == [1, 2]
+    assert named(since="2025-02-01", until="2025-02-28") == [2]
+
+
+def test_nearest_sites_where_sites_are_dense_and_where_they_are_sparse(spark):
+    rng = random.Random(5)
+    near = lambda spread: (30 + rng.gauss(0, spread), 50 + rng.gauss(0, spread))
+    sites = [(i, *near(0.002 if i % 2 else 0.1)) for i in range(300)]
+    points = [(i % 90, *near(0.002 if i % 3 else 0.15)) for i in range(100)] + [(None, 30.0, 50.0), (91, None, 50.0), (92, 0.0, 0.0)]
+    s = spark.createDataFrame(sites, "site long, lon double, lat double")
+    p = spark.createDataFrame(points, "id long, x double, y double")
+    every = p.crossJoin(s).select("id", "site", haversine_km("x", "y", "lon", "lat").alias("d")).where("d <= 10")
+    want = {r.id: r.best.site for r in every.groupBy("id").agg(F.min(F.struct("d", "site")).alias("best")).collect()}
+    got = spatial.nearest_join(p, s, 10.0, "id", "site", "x", "y").collect()
+    assert {r.id: r.site for r in got} == want and len(got) == len(want)
