@@ -11,6 +11,12 @@ nearest to the region's consensus are compared with all of its members too,
 because copies that were edited independently resemble their original more
 than each other.
 
+Batches and partitions may cut such a region apart.  So members of regions with
+more documents than an entry has neighbours are searched by their rarest shared
+shingles as well, wherever they lie.  An original has none of the shingles that
+edits added, so of all sets with a shingle it has the fewest rarer ones: each
+set is compared with that one for every shingle in question.
+
 Candidates are linked only if their full sets are similar enough.  Documents
 with equal sets stand for each other from the start, so a large group of
 copies is one entry everywhere.
@@ -24,7 +30,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelson.llm.shingles import shingle_sets
@@ -149,9 +155,18 @@ def candidates(signed: DataFrame, how: Forest) -> DataFrame:
     return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "agreement").distinct()
 
 
-def confirm(pairs: DataFrame, signed: DataFrame, docs: DataFrame, text: str, how: Forest, stage: Stager) -> DataFrame:
-    """Those of the candidate pairs whose full sets are similar enough, as ``(a, b)``."""
-    wanted = pairs.select(F.col("a").alias("set_id")).unionByName(pairs.select(F.col("b").alias("set_id"))).distinct()
+def crowded(signed: DataFrame, how: Forest) -> DataFrame:
+    """``set_id`` of the sets that share ``region_depth`` places with more sets than an entry has neighbours."""
+    starts = range(1, how.places - how.region_depth + 2, how.region_depth)
+    sets = signed.where("set_id IS NOT NULL").groupBy("set_id").agg(F.first("signature").alias("signature"))
+    parts = sets.select("set_id", F.posexplode(F.array(*[
+        F.substring("signature", i, how.region_depth) for i in starts])).alias("at", "part"))
+    regions = parts.groupBy("at", "part").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > how.neighbours + 1)
+    return parts.join(regions, ["at", "part"], "left_semi").select("set_id").distinct()
+
+
+def full_sets(wanted: DataFrame, signed: DataFrame, docs: DataFrame, text: str, how: Forest) -> DataFrame:
+    """``(set_id, shingles)`` of the wanted sets, with the sorted hashes as bytes."""
     sources = signed.groupBy("set_id").agg(F.min("text_id").alias("text_id")).join(wanted, "set_id")
     texts = docs.select(F.xxhash64(text).alias("text_id"), F.col(text).alias("text")).join(sources, "text_id")
 
@@ -164,7 +179,50 @@ def confirm(pairs: DataFrame, signed: DataFrame, docs: DataFrame, text: str, how
                     [part.column(0), pa.array([s.tobytes() for s in sets], pa.binary())], names=["set_id", "shingles"])
 
     found = texts.select("set_id", "text").mapInArrow(gather, "set_id binary, shingles binary")
-    sets = stage(found.groupBy("set_id").agg(F.first("shingles").alias("shingles")), "sets")
+    return found.groupBy("set_id").agg(F.first("shingles").alias("shingles"))
+
+
+def rare_shingles(sets: DataFrame, how: Forest, stage: Stager) -> DataFrame:
+    """The rarest shingles of each set that others have too: ``(shingle, set_id, size, rest)``.
+
+    ``rest`` counts the set's shingles from this one on, rarest first.  Two sets
+    that are similar enough have at least one of these shingles in common.
+    """
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(0, batch.num_rows, 32):
+                part = batch.slice(i, 32)
+                raw, offsets = flat_bytes(part.column(1))
+                size = np.diff(offsets) // 8
+                row = np.repeat(np.arange(part.num_rows), size)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.frombuffer(raw.tobytes(), np.int64)), part.column(0).take(pa.array(row)),
+                     pa.array(size[row], pa.int32())], names=["shingle", "set_id", "size"])
+
+    each = sets.select("set_id", "shingles").mapInArrow(spread, "shingle long, set_id binary, size int")
+    shared = stage(each.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "shared")
+    order = Window.partitionBy("set_id").orderBy(F.desc("n"), F.desc("shingle"))
+    return each.join(shared, "shingle").withColumn("rest", F.row_number().over(order)).where(
+        F.col("rest") * 100 >= F.col("size") * how.percent).select("shingle", "set_id", "size", "rest")
+
+
+def _meet(one: DataFrame, other: DataFrame, how: Forest) -> DataFrame:
+    """Pairs ``(a, b)`` of sets with a shingle in common after which enough is left for them to be similar."""
+    pairs = one.alias("x").join(other.alias("y"), F.expr(
+        f"x.shingle = y.shingle AND x.set_id != y.set_id AND "
+        f"{100 + how.percent}L * least(x.rest, y.rest) >= {how.percent}L * (x.size + y.size)"))
+    return pairs.select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct()
+
+
+def with_originals(rare: DataFrame, how: Forest) -> DataFrame:
+    """Pairs ``(a, b)`` of each set with those that have the fewest rarer shingles before a shared one."""
+    first = rare.groupBy("shingle").agg(F.min(F.struct((F.col("size") - F.col("rest")).alias("before"), "set_id", "size", "rest")).alias("one"))
+    return _meet(rare, first.select("shingle", "one.*"), how)
+
+
+def confirm(pairs: DataFrame, sets: DataFrame, how: Forest) -> DataFrame:
+    """Those of the candidate pairs whose full sets are similar enough, as ``(a, b)``."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -181,6 +239,12 @@ def confirm(pairs: DataFrame, signed: DataFrame, docs: DataFrame, text: str, how
         compare, "a binary, b binary")
 
 
+def _groups(links: DataFrame, stage: Stager) -> DataFrame:
+    """``(set_id, linked_id)`` of all linked sets."""
+    ends = links.select(F.col("a").alias("node")).unionByName(links.select(F.col("b").alias("node"))).distinct()
+    return connected_components(links.select(F.col("a").alias("child"), F.col("b").alias("parent")), ends, stage).toDF("set_id", "linked_id")
+
+
 def group_documents(docs: DataFrame, stage: Stager, key: str = "doc_id", text: str = "text",
                     how: Forest = Forest()) -> DataFrame:
     """The group of each document: ``(key, text_id, n_shingles, set_id, group_id)``.
@@ -189,11 +253,15 @@ def group_documents(docs: DataFrame, stage: Stager, key: str = "doc_id", text: s
     others, and NULL for those without words, which are linked with nothing.
     """
     signed = stage(sign(docs, key, text, how), "signed")
-    pairs = stage(candidates(signed, how), "candidates")
-    links = stage(confirm(pairs, signed, docs, text, how, stage), "linked")
-    ends = links.select(F.col("a").alias("node")).unionByName(links.select(F.col("b").alias("node"))).distinct()
-    groups = connected_components(links.select(F.col("a").alias("child"), F.col("b").alias("parent")), ends, stage)
-    return signed.drop("signature").join(groups.toDF("set_id", "linked_id"), "set_id", "left").select(
+    pairs = stage(candidates(signed, how).select("a", "b"), "candidates")
+    crowd = stage(crowded(signed, how), "crowded")
+    wanted = pairs.select(F.col("a").alias("set_id")).unionByName(pairs.select(F.col("b").alias("set_id"))).unionByName(crowd)
+    sets = stage(full_sets(wanted.distinct(), signed, docs, text, how), "sets")
+    rare = stage(rare_shingles(sets.join(crowd, "set_id", "left_semi"), how, stage), "rare")
+    pairs = pairs.unionByName(with_originals(rare, how)).distinct()
+    links = stage(confirm(pairs, sets, how), "linked")
+    groups = _groups(links, stage)
+    return signed.drop("signature").join(groups, "set_id", "left").select(
         "key", "text_id", "n_shingles", "set_id", F.coalesce("linked_id", "set_id").alias("group_id"))
 
 

@@ -54,3 +54,19 @@ def test_odd_rows(spark, stage):
     assert sorted((r.doc_id or 0, r.text is None) for r in kept.collect()) == [(0, True), (1, False), (2, True)]
     assert near_dup.report(docs, stage).count() == 5
     assert near_dup.keep_one(docs.limit(0), stage).count() == 0 == near_dup.report(docs.limit(0), stage).count()
+
+
+def test_a_family_larger_than_a_batch_is_one_group(spark, stage):
+    original = prose(3, 400)
+    # Copies share 85 to 90 % with the original and less with each other.
+    texts = [original] + [edited(original, k, 8 + k % 3) for k in range(400)]
+    docs = spark.createDataFrame(rows(texts), SCHEMA)
+    how, batch = near_dup.Forest(width=3, percent=85), "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(batch)
+    spark.conf.set(batch, "100")
+    try:
+        got = {r.doc_id: r.component_id for r in near_dup.report(docs, stage, how=how).collect()}
+    finally:
+        spark.conf.set(batch, before)
+    assert all(groups([original, t], 3, 85)[1][1] == 1 for t in texts)
+    assert set(got.values()) == {1} and len(got) == len(texts)
