@@ -15,7 +15,10 @@ Batches and partitions may cut such a region apart.  So members of regions with
 more documents than an entry has neighbours are searched by their rarest shared
 shingles as well, wherever they lie.  An original has none of the shingles that
 edits added, so of all sets with a shingle it has the fewest rarer ones: each
-set is compared with that one for every shingle in question.
+set is compared with that one for every shingle in question.  What is then
+still in different groups is compared pair by pair where a shared shingle
+leaves room for enough similarity, so no link between such regions' groups is
+missed.
 
 Candidates are linked only if their full sets are similar enough.  Documents
 with equal sets stand for each other from the start, so a large group of
@@ -207,10 +210,10 @@ def rare_shingles(sets: DataFrame, how: Forest, stage: Stager) -> DataFrame:
         F.col("rest") * 100 >= F.col("size") * how.percent).select("shingle", "set_id", "size", "rest")
 
 
-def _meet(one: DataFrame, other: DataFrame, how: Forest) -> DataFrame:
+def _meet(one: DataFrame, other: DataFrame, how: Forest, only: str = "true") -> DataFrame:
     """Pairs ``(a, b)`` of sets with a shingle in common after which enough is left for them to be similar."""
     pairs = one.alias("x").join(other.alias("y"), F.expr(
-        f"x.shingle = y.shingle AND x.set_id != y.set_id AND "
+        f"x.shingle = y.shingle AND x.set_id != y.set_id AND {only} AND "
         f"{100 + how.percent}L * least(x.rest, y.rest) >= {how.percent}L * (x.size + y.size)"))
     return pairs.select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct()
 
@@ -221,6 +224,20 @@ def with_originals(rare: DataFrame, how: Forest) -> DataFrame:
     return _meet(rare, first.select("shingle", "one.*"), how)
 
 
+def between_groups(rare: DataFrame, groups: DataFrame, how: Forest, stage: Stager) -> DataFrame:
+    """All pairs ``(a, b)`` of sets in different groups that can be similar enough.
+
+    Of the groups that share a shingle, the largest is never compared with itself.
+    """
+    sizes = groups.groupBy("linked_id").agg(F.count(F.lit(1)).alias("members"))
+    placed = rare.join(groups.join(sizes, "linked_id"), "set_id", "left").select(
+        "shingle", "set_id", "size", "rest", F.struct(F.coalesce("members", F.lit(1)).alias("members"),
+                                                      F.coalesce("linked_id", "set_id").alias("id")).alias("of"))
+    split = placed.groupBy("shingle").agg(F.min("of").alias("least"), F.max("of").alias("main")).where("least != main")
+    apart = stage(placed.join(split.select("shingle", "main"), "shingle"), "apart")
+    return _meet(apart.where("of != main"), apart, how, "x.of != y.of")
+
+
 def confirm(pairs: DataFrame, sets: DataFrame, how: Forest) -> DataFrame:
     """Those of the candidate pairs whose full sets are similar enough, as ``(a, b)``."""
 
@@ -260,7 +277,10 @@ def group_documents(docs: DataFrame, stage: Stager, key: str = "doc_id", text: s
     rare = stage(rare_shingles(sets.join(crowd, "set_id", "left_semi"), how, stage), "rare")
     pairs = pairs.unionByName(with_originals(rare, how)).distinct()
     links = stage(confirm(pairs, sets, how), "linked")
-    groups = _groups(links, stage)
+    groups = stage(_groups(links, stage), "groups")
+    more = stage(confirm(between_groups(rare, groups, how, stage), sets, how), "linked")
+    if not more.isEmpty():
+        groups = _groups(links.unionByName(more), stage)
     return signed.drop("signature").join(groups, "set_id", "left").select(
         "key", "text_id", "n_shingles", "set_id", F.coalesce("linked_id", "set_id").alias("group_id"))
 

@@ -70,3 +70,29 @@ def test_a_family_larger_than_a_batch_is_one_group(spark, stage):
         spark.conf.set(batch, before)
     assert all(groups([original, t], 3, 85)[1][1] == 1 for t in texts)
     assert set(got.values()) == {1} and len(got) == len(texts)
+
+
+def test_groups_that_no_candidate_joined_are_linked(spark, stage):
+    original = prose(4, 300)
+    texts = [edited(original, k, k % 4) for k in range(12)] + [prose(5, 300)]
+    how = near_dup.Forest(width=3, percent=85)
+    docs = spark.createDataFrame(rows(texts), SCHEMA)
+    signed = stage(near_dup.sign(docs, "doc_id", "text", how))
+    ids = signed.select("set_id").distinct()
+    sets = stage(near_dup.full_sets(ids, signed, docs, "text", how))
+    rare = stage(near_dup.rare_shingles(sets, how, stage))
+    nothing = ids.limit(0).selectExpr("set_id", "set_id AS linked_id")
+    found = near_dup.confirm(near_dup.between_groups(rare, nothing, how, stage), sets, how)
+    full = {bytes(r.set_id): {r.shingles[i : i + 8] for i in range(0, len(r.shingles), 8)} for r in sets.collect()}
+    alike = {(a, b) for a, x in full.items() for b, y in full.items() if a < b and 100 * len(x & y) >= 85 * len(x | y)}
+    assert {(bytes(r.a), bytes(r.b)) for r in found.collect()} == alike and alike
+
+
+def test_links_do_not_depend_on_the_number_of_centres(spark, stage):
+    original = prose(6, 600)
+    texts = [original] + [edited(original, k, 1 + k % 5 if k % 3 else 15) for k in range(150)]
+    docs = spark.createDataFrame(rows(texts), SCHEMA)
+    how = near_dup.Forest(width=3, percent=85, trees=1, depth=90, centres=1, neighbours=1)
+    got = near_dup.report(docs, stage, how=how).collect()
+    assert all(groups([original, t], 3, 85)[1][1] == 1 for t in texts)
+    assert {r.component_id for r in got} == {1}
