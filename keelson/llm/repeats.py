@@ -1,10 +1,11 @@
 """Find and remove every string of a given length that occurs more than once.
 
-This is the part of a suffix array that such a search needs, built by prefix
-doubling: positions are ranked by the string that begins there, Spark brings
-equal ranks together, positions whose rank is unique drop out, and the rest
-are ranked again by the pair of their rank and what follows at a greater
-offset, until the strings are as long as asked for.
+This is the part of a suffix array that such a search needs.  Positions are
+ranked by a hash of the text that begins there, Spark brings equal ranks
+together, positions whose rank is unique drop out, and the rest are ranked
+again by a hash of a longer string, until the strings are as long as asked
+for.  Prefix doubling would sort pairs of earlier ranks instead, with an entry
+for every position; hashing the text anew allows for far fewer entries.
 
 Neighbouring positions inside a repeated passage always stay together, so
 they are ranked as one block.  Blocks hang on anchors: the anchor of a string
