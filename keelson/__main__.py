@@ -16,12 +16,14 @@ import inspect
 from pyspark.sql import SparkSession
 
 from keelson.plans import (
+    absences,
     approx,
     changes,
     hierarchy,
     limits,
     loads,
     month_close,
+    payruns,
     reports,
     risk,
     sites,
@@ -29,7 +31,7 @@ from keelson.plans import (
     totals,
 )
 
-MODULES = [reports, loads, changes, sites, totals, limits, hierarchy, spatial, approx, risk, month_close]
+MODULES = [reports, loads, changes, sites, totals, limits, hierarchy, spatial, approx, risk, month_close, payruns, absences]
 
 
 def batch_jobs() -> dict:

@@ -46,16 +46,19 @@ def looping_edges(edges: DataFrame, stage: Stager) -> DataFrame:
     return left
 
 
-def transitive_closure(edges: DataFrame, stage: Stager) -> DataFrame:
+def transitive_closure(edges: DataFrame, stage: Stager, start: DataFrame | None = None) -> DataFrame:
     """Every ``(child_id, ancestor_id)`` reachable by one or more edges, with the fewest edges.
 
+    ``start`` (one column ``node``) restricts the children.
+
     Breadth-first: level ``d + 1`` extends level ``d`` by one edge and keeps
     only pairs not seen before, so each pair appears once at its least depth
     and cycles end.  Each level is written once into a folder partitioned by
     depth, which is also the set of known pairs.
     """
     e = stage(edges.select("child", "parent"), "edges")
-    first = e.select(F.col("child").alias("child_id"), F.col("parent").alias("ancestor_id"))
+    begin = e if start is None else e.join(start.select(F.col("node").alias("child")), "child", "left_semi")
+    first = begin.select(F.col("child").alias("child_id"), F.col("parent").alias("ancestor_id"))
     level = stage.add_level(first, "closure", "depth", 1)
     depth = 1
     while True:
@@ -119,6 +122,44 @@ def farthest(paths: DataFrame) -> DataFrame:
     return paths.join(best, ["first", "hops"], "left_semi").select("first", "last", "hops").distinct()
 
 
+def farthest_supervisors(edges: DataFrame, stage: Stager) -> DataFrame:
+    """``(first, last, hops)``: where the longest chains from each node end, ties kept.
+
+    A chain never visits a node twice.  Only loops make that hard: chains
+    inside them are listed (:func:`simple_paths`) and become single jumps out
+    of the loop.  Jumps and plain edges then form a hierarchy without loops,
+    where chains grow from the top down, one jump a round.  Of the chains with
+    equally many jumps a node keeps only the ends of the longest, so parallel
+    chains aren't listed one by one.
+    """
+    lines = stage(edges.where("child <> parent").select("child", "parent"), "lines")
+    part = stage(loop_groups(lines, stage), "parts")
+    child, parent = (part.select(F.col("node").alias(side), F.col("part").alias(f"{side}_part")) for side in ("child", "parent"))
+    tagged = stage(lines.join(child, "child", "left").join(parent, "parent", "left").withColumn(
+        "inside", F.coalesce(F.col("child_part") == F.col("parent_part"), F.lit(False))), "tagged")
+
+    # Inside loops: the longest way between any two nodes; every node also reaches itself, in no steps.
+    inner = simple_paths(tagged.where("inside"), stage).groupBy("first", "last").agg(F.max("hops").alias("hops"))
+    members = tagged.where("inside").select(F.col("child").alias("first"), F.col("child").alias("last"), F.lit(0).alias("hops")).distinct()
+    within = stage(inner.unionByName(members), "within")
+    leaving = tagged.where("NOT inside").select("child", "parent")
+    jumps = leaving.join(within, leaving["child"] == within["last"], "left").groupBy(
+        F.coalesce("first", "child").alias("src"), F.col("parent").alias("dst")).agg((F.coalesce(F.max("hops"), F.lit(0)) + 1).alias("steps"))
+    jumps = stage(jumps, "jumps")
+
+    # Round n holds the ends of the longest chains of n jumps; a node's last round isn't always its longest chain.
+    tops = lines.select(F.col("parent").alias("first")).distinct().join(lines.select(F.col("child").alias("first")), "first", "left_anti")
+    ends = within.unionByName(tops.select("first", F.col("first").alias("last"), F.lit(0).alias("hops")))
+    level = 0
+    found = stage.add_level(farthest(ends), "chains", "round", level)
+    while not found.isEmpty():
+        level += 1
+        longer = found.withColumnRenamed("first", "dst").join(jumps, "dst").select(
+            F.col("src").alias("first"), "last", (F.col("hops") + F.col("steps")).alias("hops"))
+        found = stage.add_level(farthest(longer), "chains", "round", level)
+    return farthest(stage.levels(found, "chains", "round")).where("hops > 0")
+
+
 def connected_components(edges: DataFrame, nodes: DataFrame, stage: Stager) -> DataFrame:
     """``(node, component)`` with the component's smallest node id.
 
@@ -152,3 +193,93 @@ def connected_components(edges: DataFrame, nodes: DataFrame, stage: Stager) -> D
     roots = links.select(F.col("u").alias("member"), F.col("v").alias("root"))
     return nodes.join(roots, nodes["node"] == roots["member"], "left").select(
         "node", F.coalesce("root", "node").alias("component"))
+
+
+def loop_groups(edges: DataFrame, stage: Stager) -> DataFrame:
+    """``(node, part)`` for nodes on loops: nodes that reach each other share ``part``, their smallest id.
+
+    Among the edges that can lie on a loop, every node learns the smallest id
+    that reaches it and the smallest it reaches.  Where both are the same, the
+    node is on loops with it; other loops lie between nodes that agree on both
+    ids, so only edges between such nodes go on to the next round.
+    """
+    left = looping_edges(edges.where(F.col("child") != F.col("parent")), stage)
+    found = None
+    while not left.isEmpty():
+        up = left.select(F.lit(True).alias("up"), F.col("child").alias("src"), F.col("parent").alias("dst"))
+        arcs = stage(up.unionByName(left.select(F.lit(False).alias("up"), F.col("parent").alias("src"), F.col("child").alias("dst"))), "arcs")
+        least, before = arcs.select("up", F.col("src").alias("node"), F.col("src").alias("low")).distinct(), None
+        while True:
+            sent = least.withColumnRenamed("node", "src").join(arcs, ["up", "src"]).select("up", F.col("dst").alias("node"), "low")
+            least = stage(least.unionByName(sent).groupBy("up", "node").agg(F.min("low").alias("low")), "least")
+            now = least.agg(F.sum(F.col("low").cast("decimal(38,0)"))).first()[0]
+            if now == before:
+                break
+            before = now
+        marks = stage(least.groupBy("node").agg(F.max(F.when(F.col("up"), F.col("low"))).alias("below"),
+                                                F.max(F.when(~F.col("up"), F.col("low"))).alias("above")), "marks")
+        done = marks.where(F.col("below").eqNullSafe(F.col("above"))).select("node", F.col("below").alias("part"))
+        found = done if found is None else found.unionByName(done)
+        rest = marks.where(~F.col("below").eqNullSafe(F.col("above")))
+        child, parent = (rest.select(F.col("node").alias(side), "below", "above") for side in ("child", "parent"))
+        left = looping_edges(left.join(child, "child").join(parent, ["parent", "below", "above"]), stage)
+    if found is None:
+        return edges.limit(0).select(F.col("child").alias("node"), F.col("child").alias("part"))
+    return found
+
+
+def sum_trees(nodes: DataFrame, values: list[str], stage: Stager) -> DataFrame:
+    """``(node, *values)`` summed over each node's subtree; ``nodes`` has ``(node, parent, *values)``, with no loops.
+
+    Each round settles the nodes without open children and adds their sums to
+    their parents, so every node is passed on once and the rounds are the
+    levels of the trees.
+    """
+    def settled(rows: DataFrame) -> DataFrame:
+        heads = rows.select(F.col("parent").alias("node")).distinct().withColumn("waits", F.lit(True))
+        return rows.join(heads, "node", "left").withColumn("done", F.col("waits").isNull()).drop("waits")
+
+    level = 0
+    rows = stage.add_level(settled(nodes.select("node", "parent", *values)), "sums", "round", level)
+    while True:
+        wait = rows.where(~F.col("done")).drop("done")
+        if wait.isEmpty():
+            break
+        up = rows.where("done AND parent IS NOT NULL").groupBy(F.col("parent").alias("node")).agg(
+            *[F.sum(v).alias(f"add_{v}") for v in values])
+        grown = wait.join(up, "node", "left").select("node", "parent", *[
+            (F.col(v) + F.coalesce(F.col(f"add_{v}"), F.lit(0))).cast(nodes.schema[v].dataType).alias(v) for v in values])
+        level += 1
+        rows = stage.add_level(settled(grown), "sums", "round", level)
+    return stage.levels(rows, "sums", "round").where("done").select("node", *values)
+
+
+def organisation_sums(edges: DataFrame, people: DataFrame, values: list[str], stage: Stager) -> DataFrame:
+    """Per supervisor, ``values`` summed over itself and everyone below, each person once.
+
+    ``people`` has ``(node, *values)`` for some nodes; others count 0.  People
+    who reach each other by loops are folded into one node.  Nodes with several
+    supervisors would be counted once per chain, so the hierarchy is cut above
+    them: what remains are trees, which are summed upwards level by level, and
+    the total of each cut-off tree then goes once to every node above its top.
+    """
+    edges = stage(edges, "edges")
+    part = stage(loop_groups(edges, stage), "parts")
+
+    def folded(df: DataFrame, column: str) -> DataFrame:
+        p = part.select(F.col("node").alias("__node"), F.col("part").alias("__part"))
+        return df.join(p, df[column] == p["__node"], "left").withColumn(
+            column, F.coalesce("__part", column)).drop("__node", "__part")
+
+    members = edges.select(F.col("child").alias("node")).union(edges.select("parent")).distinct()
+    own = folded(members.join(people, "node", "left"), "node").groupBy("node").agg(
+        *[F.coalesce(F.sum(v), F.lit(0)).cast(people.schema[v].dataType).alias(v) for v in values])
+    lines = stage(folded(folded(edges, "child"), "parent").where("child <> parent").distinct(), "lines")
+    above = lines.groupBy(F.col("child").alias("node")).agg(F.min("parent").alias("parent"), F.count(F.lit(1)).alias("parents"))
+    cut = stage(above.where("parents > 1").select("node"), "cut")
+    trees = sum_trees(own.join(above.where("parents = 1"), "node", "left"), values, stage)
+    far = transitive_closure(lines, stage, start=cut).join(trees, F.col("child_id") == F.col("node")).select(
+        F.col("ancestor_id").alias("node"), *values)
+    total = trees.unionByName(far).groupBy("node").agg(*[F.sum(v).cast(people.schema[v].dataType).alias(v) for v in values])
+    heads = edges.where("child <> parent").select(F.col("parent").alias("supervisor_id"), F.col("parent").alias("node")).distinct()
+    return folded(heads, "node").join(total, "node").select("supervisor_id", *values)

@@ -68,6 +68,17 @@ SELECT s.p AS supervisor_id,
 FROM (SELECT DISTINCT p FROM e WHERE c <> p) s
 """
 
+# Every pair of a supervisor and someone below, then the distinct people of each.
+ORGANISATION_PAYROLL_SQL = """
+WITH RECURSIVE e AS (SELECT DISTINCT employee_id AS c, supervisor_id AS p FROM reporting_lines WHERE supervisor_id IS NOT NULL),
+r(child_id, ancestor_id) AS (SELECT c, p FROM e UNION SELECT r.child_id, e.p FROM r JOIN e ON r.ancestor_id = e.c),
+o AS (SELECT ancestor_id AS supervisor_id, child_id AS person FROM r UNION SELECT p, p FROM e),
+g AS (SELECT staff_id, sum(base_pay + allowances) AS gross FROM salaries GROUP BY staff_id)
+SELECT o.supervisor_id, count(*) AS people, coalesce(sum(g.gross), 0) AS gross_pay
+FROM o LEFT JOIN g ON g.staff_id = o.person
+WHERE o.supervisor_id IN (SELECT p FROM e WHERE c <> p) GROUP BY o.supervisor_id
+"""
+
 INFER_TRANSITIVE_SQL = """
 WITH RECURSIVE f AS (
   SELECT CAST(staff_id AS VARCHAR) AS s, role AS o FROM staff WHERE role IS NOT NULL
@@ -125,6 +136,17 @@ def span_of_control(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def organisation_payroll(spark: SparkSession, base: str) -> DataFrame:
+    """People and gross pay of each supervisor's whole organisation, everyone counted once."""
+    stage = Stager(new_run(spark, "organisation_payroll"))
+    edges = _edges(spark, base)
+    gross = Tables(spark, base).salaries.groupBy(F.col("staff_id").alias("node")).agg(
+        F.sum(F.col("base_pay") + F.col("allowances")).cast("decimal(21,2)").alias("gross_pay"))
+    nodes = edges.select(F.col("child").alias("node")).union(edges.select("parent")).distinct()
+    people = nodes.join(gross, "node", "left").withColumn("people", F.lit(1).cast("long"))
+    return H.organisation_sums(edges, people, ["people", "gross_pay"], stage)
+
+
 def supervision_paths(spark: SparkSession, base: str) -> DataFrame:
     """Every upward reporting chain that never revisits a node, with its path of ids."""
     stage = Stager(new_run(spark, "supervision_paths"))
@@ -137,8 +159,8 @@ def supervision_paths(spark: SparkSession, base: str) -> DataFrame:
 def top_supervisor(spark: SparkSession, base: str) -> DataFrame:
     """Per employee, the farthest supervisors up its chains and the number of steps, ties kept."""
     stage = Stager(new_run(spark, "top_supervisor"))
-    paths = H.simple_paths(_edges(spark, base), stage)
-    return H.farthest(paths).select(F.col("first").alias("employee_id"), F.col("last").alias("supervisor_id"), "hops")
+    chains = H.farthest_supervisors(_edges(spark, base), stage)
+    return chains.select(F.col("first").alias("employee_id"), F.col("last").alias("supervisor_id"), "hops")
 
 
 def descendants(spark: SparkSession, base: str, root: int = 100002, max_depth: int | None = None) -> DataFrame:
