@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm import ann, bpe, chunk_dedup, exact_topk, mixing, near_dup, repeats, toxicity, warc
+from keelson.llm import ann, bpe, chunk_dedup, exact_topk, mixing, near_dup, repeats, toxicity, warc, whitening
 from keelson.operators.stage import Stager
 from keelson.session import run_dir
 from keelson.sources import read_table
@@ -77,3 +77,16 @@ def near_duplicates(spark: SparkSession, base: str) -> DataFrame:
 def source_mix(spark: SparkSession, base: str) -> DataFrame:
     """How many words a mix of all sources takes from each document."""
     return mixing.mix_report(read_table(spark, base, "documents"), _stage(spark, "source_mix"))
+
+
+def whitened_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """Every embedding on the 32 axes of the largest variance, scaled to unit variance."""
+    vectors = read_table(spark, base, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit(vectors, "embedding", components=32)
+    rows = whitening.whiten(vectors, model, "embedding").select(
+        "vec_id", "deviation", F.posexplode("whitened").alias("axis", "whitened"))
+    shares = F.array(*map(F.lit, model.explained.tolist())).cast("array<double>")
+    # A deviation beyond 64 bits is NULL.
+    return rows.select("vec_id", (F.col("axis") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"),
+                       F.col("deviation").try_cast("long").alias("deviation"), "whitened", shares[F.col("axis")].alias("explained"),
+                       F.lit(model.identity_error).alias("identity_error"))
