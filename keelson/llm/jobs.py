@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm import ann, bpe, chunk_dedup, exact_topk, mixing, near_dup, repeats, toxicity, warc, whitening
+from keelson.llm import ann, bpe, chunk_dedup, exact_topk, mixing, near_dup, near_vectors, repeats, toxicity, warc, whitening
 from keelson.operators.stage import Stager
 from keelson.session import run_dir
 from keelson.sources import read_table
@@ -90,3 +90,8 @@ def whitened_vectors(spark: SparkSession, base: str) -> DataFrame:
     return rows.select("vec_id", (F.col("axis") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"),
                        F.col("deviation").try_cast("long").alias("deviation"), "whitened", shares[F.col("axis")].alias("explained"),
                        F.lit(model.identity_error).alias("identity_error"))
+
+
+def linked_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of embeddings that have equal labels and a cosine of 0.93 or more."""
+    return near_vectors.similar_vectors(read_table(spark, base, "embeddings"), "vec_id", "embedding", "label", _stage(spark, "linked_vectors"))
