@@ -1,11 +1,12 @@
 """Approximate nearest neighbours by inner product, from randomly rotated one-bit codes.
 
-Each vector is turned by a random rotation and keeps one bit per dimension,
-the sign, with two scalars: its length and how well the signs point along it.
-The inner product with a query follows from counting bits, up to an error
-whose size is known.  Per query, every vector whose estimate plus error
-reaches the k-th best estimate minus error is then compared exactly; only
-those few original vectors are read.
+Each vector is turned by a random rotation in a space of more dimensions and
+keeps one bit per dimension, the sign, with two scalars: its length and how
+well the signs point along it.  The inner product with a query follows from
+counting bits, up to an error whose size is known and shrinks with more bits.
+Per query, the vectors with the k best estimates are compared exactly.  The
+lowest of these products is a bar for all others: only vectors whose estimate
+plus error reaches it are compared exactly, too.
 """
 
 from __future__ import annotations
@@ -25,14 +26,17 @@ CERTAINTY = 3.0
 #: Bits to which a turned query is rounded for counting.
 QUERY_BITS = 4
 
+#: Least number of bits of a code.
+CODE_BITS = 256
+
 #: Queries compared at once within a block.
-STRIP = 256
+STRIP = 128
 
 
 @lru_cache(maxsize=4)
 def rotation(dimensions: int) -> np.ndarray:
-    """A fixed random rotation of vectors that are padded with zeros to a multiple of 64."""
-    size = -(-dimensions // 64) * 64
+    """A fixed random rotation of vectors that are padded with zeros to a whole number of words."""
+    size = max(-(-dimensions // 64) * 64, CODE_BITS)
     turn, scale = np.linalg.qr(np.random.default_rng(64).standard_normal((size, size)))
     return (turn * np.sign(np.diag(scale)))[:dimensions]
 
@@ -53,13 +57,12 @@ def estimate(queries: np.ndarray, words: np.ndarray, cosine: np.ndarray) -> tupl
     step = np.maximum((turned.max(axis=1, keepdims=True) - low) / (2**QUERY_BITS - 1), 1e-30)
     level = np.rint((turned - low) / step).astype(np.uint8)
     total = (low[:, 0] * size + step[:, 0] * level.sum(axis=1))[:, None]
-    positive = low * np.bitwise_count(words).sum(axis=1, dtype=np.float64)[None]
+    shared = np.zeros((len(queries), len(words)), np.uint16)
     for bit in range(QUERY_BITS):
         plane = np.packbits(level >> bit & 1, axis=1, bitorder="little").view(np.uint64)
-        shared = np.zeros((len(queries), len(words)), np.uint16)
         for w in range(words.shape[1]):
-            shared += np.bitwise_count(plane[:, w, None] & words[None, :, w])
-        positive += step * 2**bit * shared
+            shared += np.bitwise_count(plane[:, w, None] & words[None, :, w]).astype(np.uint16) << bit
+    positive = low * np.bitwise_count(words).sum(axis=1, dtype=np.float64)[None] + step * shared
     error = CERTAINTY * np.sqrt(np.maximum(1 - cosine**2, 0) / (size - 1)) / cosine
     return (2 * positive - total) / np.sqrt(size) / cosine, error
 
@@ -70,19 +73,23 @@ def nearest_in_block(asked: pa.Table, held: pa.Table, k: int) -> tuple[np.ndarra
     queries, vectors = matrix(asked, "vector"), matrix(held, "vector")
     words = np.ascontiguousarray(matrix(held, "code")).view(np.uint64)
     length, cosine = held["length"].to_numpy(), held["cosine"].to_numpy()
+    products = lambda q, row, col: np.concatenate([
+        np.einsum("ij,ij->i", q[row[j : j + 65536]], vectors[col[j : j + 65536]]) for j in range(0, len(row), 65536)] or [np.zeros(0)])
     found = []
     for i in range(0, len(queries), STRIP):
         q, own = queries[i : i + STRIP], q_ids[i : i + STRIP]
         middle, error = estimate(q, words, cosine)
-        spread = np.linalg.norm(q, axis=1)[:, None] * (error * length)[None]
         middle *= length
-        lower = middle - spread
         itself = own[:, None] == ids[None]
-        lower[itself] = -np.inf
-        bar = np.partition(lower, -k, axis=1)[:, -k] if len(ids) > k else np.full(len(q), -np.inf)
-        row, col = np.nonzero((middle + spread >= bar[:, None]) & ~itself)
-        score = np.concatenate([np.einsum("ij,ij->i", q[row[j : j + 65536]], vectors[col[j : j + 65536]])
-                                for j in range(0, len(row), 65536)] or [np.zeros(0)])
+        middle[itself] = -np.inf
+        bar = np.full(len(q), -np.inf)
+        if len(ids) > k:
+            best = np.argpartition(middle, -k, axis=1)[:, -k:]
+            bar = products(q, np.repeat(np.arange(len(q)), k), best.ravel()).reshape(-1, k).min(axis=1)
+            bar[np.isneginf(np.take_along_axis(middle, best, axis=1)).any(axis=1)] = -np.inf
+        middle += np.linalg.norm(q, axis=1)[:, None] * (error * length)[None]
+        row, col = np.nonzero((middle >= bar[:, None]) & ~itself)
+        score = products(q, row, col)
         best = best_hits(row, ids[col], score, k)
         found.append((own[row[best]], ids[col[best]], score[best]))
     return tuple(np.concatenate(x) for x in zip(*found))

@@ -115,17 +115,21 @@ def held_out(key: Column) -> Column:
     return F.coalesce(F.crc32(key.cast("string").cast("binary")) % 5 == 0, F.lit(True))
 
 
-def _sample(docs: DataFrame, rows: int, count: int, key: str, text: str, how: Training) -> list[np.ndarray]:
-    """Word buckets of about ``rows`` of ``count`` documents, chosen by a hash of their ids."""
+def _chosen(key: str, rows: int, count: int) -> Column:
+    """About ``rows`` of ``count`` ids, chosen by a hash."""
     share = min(1.0, rows / max(count, 1))
-    chosen = docs.where(F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(1 << 30)) < int(share * (1 << 30)))
+    return F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(1 << 30)) < int(share * (1 << 30))
 
+
+def _examples(docs: DataFrame, key: str, text: str, how: Training) -> list[np.ndarray]:
+    """Word buckets of a few documents, in the order of their ids."""
     def make(texts: pa.Array) -> dict[str, pa.Array]:
         return {"buckets": pa.array([word_features(t.as_py(), how.features) for t in texts], pa.list_(pa.int32()))}
 
-    found = add_columns(chosen.select(key, text), text, make, [T.StructField("buckets", T.ArrayType(T.IntegerType()))])
-    table = found.select(key, "buckets").orderBy(key, "buckets").toArrow()
-    return [np.asarray(x.values) for x in table["buckets"]]
+    found = add_columns(docs.select(key, text), text, make, [T.StructField("buckets", T.ArrayType(T.IntegerType()))])
+    table = found.select(key, "buckets").toArrow()
+    rows = sorted(zip(table[key].to_pylist(), (np.asarray(x.values) for x in table["buckets"])), key=lambda r: (r[0], r[1].tolist()))
+    return [buckets for _, buckets in rows]
 
 
 def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", how: Training = Training()) -> Model:
@@ -139,9 +143,11 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
              .groupBy(key).agg(F.max("toxic").alias("is_toxic")))
     n, toxic = marks.agg(F.count(F.lit(1)), F.coalesce(F.sum("is_toxic"), F.lit(0))).first()
     learnt = docs.select(key, text).where(~held_out(F.col(key)))
-    positive = learnt.join(marks.where("is_toxic = 1"), key, "left_semi")
-    return fit(_sample(positive, how.positives, toxic, key, text, how),
-               _sample(learnt, how.unlabelled, learnt.select(key).count(), key, text, how), toxic / max(n, 1), how)
+    # The ids are chosen before they meet the texts: a list of about ``how.positives`` ids, whatever the tables' sizes.
+    confirmed = F.broadcast(marks.where((F.col("is_toxic") == 1) & _chosen(key, how.positives, toxic)).select(key))
+    others = learnt.where(_chosen(key, how.unlabelled, learnt.select(key).count()))
+    return fit(_examples(learnt.join(confirmed, key, "left_semi"), key, text, how), _examples(others, key, text, how),
+               toxic / max(n, 1), how)
 
 
 class _WordWeights(dict):
