@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections import Counter
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -61,3 +66,61 @@ def leave_peaks(leave: DataFrame, staff: DataFrame) -> DataFrame:
     return peaks.join(heads, "dept_id").select(
         "dept_id", "headcount", F.col("peak.away").alias("peak_away"),
         F.date_from_unix_date((-F.col("peak.soonest")).cast("int")).alias("peak_date"))
+
+
+def decide_requests(leave: DataFrame, limit: int | None) -> DataFrame:
+    """``(leave_id, staff_id, status)`` of pending requests, decided in the order they were made.
+
+    A request is approved when the person's distinct days of approved leave,
+    its own included, stay within ``limit`` in every calendar year it touches;
+    without a limit all are.  Requests that cover no date stay pending.  Each
+    decision depends on the last, so a person's requests pass one by one, from
+    sorted rows; only the days taken so far are held in memory.
+    """
+    covers = F.coalesce(F.col("end_date") >= F.col("start_date"), F.lit(False))
+    taken = merged_intervals(leave.where((F.col("status") == "Approved") & covers), "staff_id", "start_date", "end_date").select(
+        "staff_id", F.lit(None).cast("timestamp").alias("requested_at"), F.lit(None).cast("long").alias("leave_id"), "start_date", "end_date")
+    asked = leave.where(F.col("status") == "Pending").select("staff_id", "requested_at", "leave_id", "start_date", "end_date").distinct()
+    order = ["staff_id", F.col("leave_id").isNotNull(), "requested_at", "leave_id"]
+    rows = asked.where(covers).unionByName(taken).repartition("staff_id").sortWithinPartitions(*order)
+
+    def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        person, days, per_year = None, set(), Counter()
+        for batch in batches:
+            out = []
+            for staff_id, leave_id, start, end in zip(*(c.to_pylist() for c in batch.columns)):
+                if staff_id != person:
+                    person, days, per_year = staff_id, set(), Counter()
+                new = [d for d in range(start.toordinal(), end.toordinal() + 1) if d not in days]
+                more = Counter(dt.date.fromordinal(d).year for d in new)
+                touched = range(start.year, end.year + 1)
+                fits = leave_id is None or limit is None or all(per_year[y] + more[y] <= limit for y in touched)
+                if fits:
+                    days.update(new)
+                    per_year += more
+                if leave_id is not None:
+                    out.append((leave_id, staff_id, "Approved" if fits else "Rejected"))
+            if out:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], names=["leave_id", "staff_id", "status"])
+
+    decided = rows.select("staff_id", "leave_id", "start_date", "end_date").mapInArrow(decide, "leave_id long, staff_id long, status string")
+    return decided.unionByName(asked.where(~covers).select("leave_id", "staff_id", F.lit("Pending").alias("status")))
+
+
+#: Leave types and words that name them.
+LEAVE_TYPES = {
+    "sick": ["sick", "medical", "病假"], "parental": ["parental", "maternity", "paternity"], "bereavement": ["bereavement", "funeral"],
+    "study": ["study", "exam"], "civic": ["jury"], "business": ["conference"], "family": ["family event", "moving"],
+    "annual": ["annual", "holiday", "vacation", "urlaub"],
+}
+
+
+def leave_type(reason: Column) -> Column:
+    """The type of leave that a free-text reason names: ``unstated`` without any text, ``other`` without a known word.
+
+    Reasons begin with what matters, so the earliest known word decides.
+    """
+    text = F.lower(F.trim(reason))
+    places = [F.struct(F.instr(text, word).alias("at"), F.lit(kind).alias("kind")) for kind, words in LEAVE_TYPES.items() for word in words]
+    found = F.array_min(F.filter(F.array(*places), lambda p: p["at"] > 0))["kind"]
+    return F.when(F.coalesce(text, F.lit("")).isin("", "n/a"), F.lit("unstated")).otherwise(F.coalesce(found, F.lit("other")))

@@ -65,6 +65,20 @@ def touched_bills(events: DataFrame, previous_items: DataFrame | None = None) ->
     return named.where(F.col("bill_id").isNotNull()).distinct()
 
 
+def adjusted_totals(totals: DataFrame, before: DataFrame, after: DataFrame, bills: DataFrame) -> DataFrame:
+    """``(bill_id, total, item_count, old_total)`` for ``bills``, from their stored ``totals`` and the items that changed.
+
+    ``before`` and ``after`` hold the states of the changed items.
+    """
+    sides = [items.where("live").select("bill_id", (F.coalesce("amount", F.lit(0)) * sign).alias("amount"), F.lit(sign).alias("n"))
+             for items, sign in ((before, -1), (after, 1))]
+    moved = sides[0].unionByName(sides[1]).groupBy("bill_id").agg(F.sum("amount").alias("moved"), F.sum("n").alias("n"))
+    zero, old = F.lit(0), F.coalesce("total", F.lit(0))
+    return bills.join(totals, "bill_id", "left").join(moved, "bill_id", "left").select(
+        "bill_id", (old + F.coalesce("moved", zero)).cast(TOTAL_TYPE).alias("total"),
+        (F.coalesce("item_count", zero) + F.coalesce("n", zero)).cast("long").alias("item_count"), old.cast(TOTAL_TYPE).alias("old_total"))
+
+
 def refresh_bill_totals(totals: DataFrame | None, items: DataFrame | None, events: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Incremental step: new item state and totals with only the touched bills re-summed."""
     spark = events.sparkSession

@@ -160,6 +160,58 @@ def farthest_supervisors(edges: DataFrame, stage: Stager) -> DataFrame:
     return farthest(stage.levels(found, "chains", "round")).where("hops > 0")
 
 
+def chart_heads(lines: DataFrame, stage: Stager) -> DataFrame:
+    """``(node, head, level)``: the last node up from each one, and the steps to it.
+
+    ``lines`` has one row ``(node, parent)`` per node, a NULL parent at the
+    top, and no loops.  Every round doubles the steps that a node looks ahead,
+    so their number grows with the logarithm of the levels.
+    """
+    top = F.col("parent").isNull()
+    state = stage(lines.select("node", F.coalesce("parent", "node").alias("head"), F.when(top, 0).otherwise(1).alias("level"), top.alias("top")), "heads")
+    tops = state.where("top").select(F.col("node").alias("head"), F.lit(True).alias("done"))
+    state, round_ = state.drop("top"), 0
+    while True:
+        marked = state.join(tops, "head", "left")
+        marked = stage.add_level(marked.select("node", "head", "level", F.coalesce("done", F.lit(False)).alias("done")), "charted", "round", round_)
+        rest = marked.where("NOT done")
+        if rest.isEmpty():
+            return stage.levels(marked, "charted", "round").where("done").select("node", "head", "level")
+        known = stage.levels(marked, "charted", "round").where(F.col("done") | (F.col("round") == round_)).select(
+            F.col("node").alias("head"), F.col("head").alias("next"), F.col("level").alias("more"))
+        state = rest.drop("done").join(known, "head").select("node", F.col("next").alias("head"), (F.col("level") + F.col("more")).alias("level"))
+        round_ += 1
+
+
+def organisation_chart(lines: DataFrame, staff: DataFrame, stage: Stager) -> tuple[DataFrame, DataFrame]:
+    """The chart ``(staff_id, supervisor_id, head_id, level)``, one row per staff member, and the lines set aside with a ``reason``.
+
+    Of each person's usable lines the latest counts (on equal dates, that to
+    the smallest supervisor id; reporting to nobody comes last).  Where these
+    lines form a loop, the latest one among them is cut, on equal dates that
+    of the highest id.
+    """
+    known = staff.select("staff_id").distinct()
+    employee, boss = (known.select(F.col("staff_id").alias(c), F.lit(True).alias(f"{c}_known")) for c in ("employee_id", "supervisor_id"))
+    judged = lines.join(employee, "employee_id", "left").join(boss, "supervisor_id", "left").select(
+        *lines.columns, F.when(F.col("employee_id_known").isNull(), F.lit("unknown_employee"))
+        .when(F.col("supervisor_id") == F.col("employee_id"), F.lit("own_supervisor"))
+        .when(F.col("supervisor_id").isNotNull() & F.col("supervisor_id_known").isNull(), F.lit("unknown_supervisor")).alias("reason"))
+    judged = stage(judged, "judged")
+    rank = F.struct((-F.unix_date("since")).alias("age"), F.col("supervisor_id").isNull().alias("nobody"), "supervisor_id", "since")
+    current = stage(judged.where("reason IS NULL").groupBy(F.col("employee_id").alias("child")).agg(F.min(rank).alias("line")).select(
+        "child", F.col("line.supervisor_id").alias("parent"), F.col("line.since").alias("since")), "current")
+    loops = loop_groups(current.where("parent IS NOT NULL"), stage)
+    cut = stage(current.join(loops, F.col("child") == F.col("node")).groupBy("part").agg(
+        F.count(F.lit(1)).alias("members"), F.max(F.struct("since", "child", "parent")).alias("line")).where("members > 1").select(
+            F.col("line.child").alias("employee_id"), F.col("line.parent").alias("supervisor_id"), F.col("line.since").alias("since")), "cut")
+    kept = current.join(cut.select(F.col("employee_id").alias("child")), "child", "left_anti")
+    chart = stage(known.join(kept.select(F.col("child").alias("staff_id"), "parent"), "staff_id", "left").withColumnRenamed("staff_id", "node"), "chart")
+    heads = chart_heads(chart, stage)
+    out = chart.join(heads, "node").select(F.col("node").alias("staff_id"), F.col("parent").alias("supervisor_id"), F.col("head").alias("head_id"), "level")
+    return out, judged.where("reason IS NOT NULL").unionByName(cut.withColumn("reason", F.lit("closes_loop")))
+
+
 def connected_components(edges: DataFrame, nodes: DataFrame, stage: Stager) -> DataFrame:
     """``(node, component)`` with the component's smallest node id.
 

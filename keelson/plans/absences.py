@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from keelson.functions import active_threshold
 from keelson.operators import absences as A
 from keelson.operators.reports import ABSENT
-from keelson.plans._io import Tables
+from keelson.plans._io import Tables, new_run
 from keelson.plans.changes import upsert_current
+from keelson.sources import write_version
 
 # Walks the calendar day by day: a spell goes on over weekends and absent days.
 ABSENCE_SPELLS_SQL = """
@@ -49,3 +52,21 @@ def department_leave_peaks(spark: SparkSession, base: str) -> DataFrame:
     """For each department, the most staff on approved leave at the same time, and when."""
     t = Tables(spark, base)
     return A.leave_peaks(t.leave_records, t.staff)
+
+
+def decide_leave_requests(spark: SparkSession, base: str, rule_key: str = "MAX_LEAVE_DAYS") -> DataFrame:
+    """Decide all pending leave requests within the active yearly limit; write the new leave table."""
+    t, root = Tables(spark, base), new_run(spark, "decide_leave_requests")
+    rule = active_threshold(t.business_limits, rule_key).first()
+    decided = write_version(A.decide_requests(t.leave_records, rule["threshold"] if rule else None), f"{root}/decisions")
+    new = decided.select("leave_id", F.col("status").alias("decision"))
+    leave = t.leave_records.join(new, "leave_id", "left")
+    write_version(leave.select(*[F.coalesce("decision", "status").alias(c) if c == "status" else F.col(c) for c in t.leave_records.columns]),
+                  f"{root}/leave_records")
+    return decided
+
+
+def leave_types(spark: SparkSession, base: str) -> DataFrame:
+    """Every leave request with the type of leave that its reason names; copies of a request stay."""
+    leave = Tables(spark, base).leave_records
+    return leave.select("leave_id", "staff_id", A.leave_type(F.col("reason")).alias("leave_type"))

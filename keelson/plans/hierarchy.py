@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from keelson.operators import hierarchy as H
 from keelson.operators.stage import Stager
 from keelson.plans._io import Tables, new_run
+from keelson.sources import write_version
 
 # Ancestors by breadth-first search with distinct pairs (least depth); ends on cycles.
 ANCESTOR_CLOSURE_SQL = """
@@ -79,6 +80,27 @@ FROM o LEFT JOIN g ON g.staff_id = o.person
 WHERE o.supervisor_id IN (SELECT p FROM e WHERE c <> p) GROUP BY o.supervisor_id
 """
 
+# Loops are followed for at most 64 steps; the member with the latest line leaves its loop.
+ORG_CHART_SQL = """
+WITH RECURSIVE u AS (
+  SELECT DISTINCT employee_id AS c, supervisor_id AS p, since FROM reporting_lines
+  WHERE employee_id IN (SELECT staff_id FROM staff) AND (supervisor_id IS NULL OR (supervisor_id <> employee_id
+    AND supervisor_id IN (SELECT staff_id FROM staff)))),
+k AS (SELECT c, p, since FROM (SELECT *, row_number() OVER (PARTITION BY c ORDER BY since DESC, p NULLS LAST) AS n FROM u) WHERE n = 1),
+w(start, node, steps) AS (SELECT c, p, 1 FROM k WHERE p IS NOT NULL
+  UNION ALL SELECT w.start, k.p, w.steps + 1 FROM w JOIN k ON k.c = w.node WHERE k.p IS NOT NULL AND w.node <> w.start AND w.steps < 64),
+l AS (SELECT w.start AS c, k.since, w.steps AS size FROM w JOIN k ON k.c = w.start WHERE w.node = w.start),
+m(start, node, steps) AS (SELECT c, c, 0 FROM l UNION ALL SELECT m.start, k.p, m.steps + 1 FROM m JOIN k ON k.c = m.node JOIN l ON l.c = m.start
+  WHERE m.steps + 1 < l.size),
+cut AS (SELECT a.c FROM l a WHERE NOT EXISTS (
+  SELECT 1 FROM m JOIN l b ON b.c = m.node WHERE m.start = a.c AND (b.since, b.c) > (a.since, a.c))),
+o AS (SELECT s.staff_id, CASE WHEN s.staff_id IN (SELECT c FROM cut) THEN NULL ELSE k.p END AS supervisor_id
+      FROM staff s LEFT JOIN k ON k.c = s.staff_id),
+h(staff_id, head_id, level) AS (SELECT staff_id, staff_id, 0 FROM o WHERE supervisor_id IS NULL
+  UNION ALL SELECT o.staff_id, h.head_id, h.level + 1 FROM o JOIN h ON h.staff_id = o.supervisor_id)
+SELECT o.staff_id, o.supervisor_id, h.head_id, h.level FROM o JOIN h ON h.staff_id = o.staff_id
+"""
+
 INFER_TRANSITIVE_SQL = """
 WITH RECURSIVE f AS (
   SELECT CAST(staff_id AS VARCHAR) AS s, role AS o FROM staff WHERE role IS NOT NULL
@@ -147,6 +169,14 @@ def organisation_payroll(spark: SparkSession, base: str) -> DataFrame:
     return H.organisation_sums(edges, people, ["people", "gross_pay"], stage)
 
 
+def org_chart(spark: SparkSession, base: str) -> DataFrame:
+    """The reporting lines as a chart without loops, one supervisor each; lines set aside go to the run's quarantine."""
+    t, root = Tables(spark, base), new_run(spark, "org_chart")
+    chart, aside = H.organisation_chart(t.reporting_lines, t.staff, Stager(root))
+    aside.write.parquet(f"{root}/quarantine")
+    return write_version(chart, f"{root}/org_chart")
+
+
 def supervision_paths(spark: SparkSession, base: str) -> DataFrame:
     """Every upward reporting chain that never revisits a node, with its path of ids."""
     stage = Stager(new_run(spark, "supervision_paths"))
