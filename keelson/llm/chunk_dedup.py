@@ -55,14 +55,17 @@ def chunk_ends(cuts: list[int], begin: int, end: int, how: Chunking) -> list[int
 
 
 def chunk(raw: np.ndarray, offsets: np.ndarray, how: Chunking) -> list[list[int]]:
-    """Ends of the chunks of every text in ``raw``, as positions in ``raw``."""
+    """Ends of the chunks of every text in ``raw``, as positions in ``raw`` between characters."""
     out = []
     for begin, end in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
         text = raw[begin:end]
         cuts = [gear_cuts(text[max(i - 31, 0) : i + (1 << 20)], how.bits) + max(i - 31, 0) for i in range(0, len(text), 1 << 20)]
         cuts = np.unique(np.concatenate(cuts)) if cuts else np.zeros(0, int)
         # The first 31 bytes have no full window: a cut there would depend on where the text begins.
-        out.append(chunk_ends((cuts[(cuts >= 32) & (cuts < len(text))] + begin).tolist(), begin, end, how))
+        ends = np.array(chunk_ends((cuts[(cuts >= 32) & (cuts < len(text))] + begin).tolist(), begin, end, how), int)
+        for _ in range(3):  # a cut inside a character moves to its end
+            ends[ends < end] += raw[ends[ends < end]] & 0xC0 == 0x80
+        out.append(ends.tolist())
     return out
 
 
@@ -122,7 +125,7 @@ def drop_repeated_chunks(docs: DataFrame, stage: Stager, key: str = "doc_id", te
                             kept.append(data[begin:end])
                         begin = end
                     left = b"".join(kept)
-                    texts.append(left.decode("utf-8", "ignore"))
+                    texts.append(left.decode())
                     counts.append(len(ends)), removed.append(begin - start - len(left))
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(texts, pa.string()), pa.array(counts, pa.int64()), part.column(3),

@@ -174,14 +174,14 @@ def mix(docs: DataFrame, stage: Stager, source: str = "source", text: str = "tex
     Rows equal in every column are interchangeable, so their copies are made
     from one of them.  An empty table stays empty.
     """
-    digest, copies = free_name(docs, "row_digest"), free_name(docs, "row_copies")
+    digest, copies, same = (free_name(docs, n) for n in ("row_digest", "row_copies", "same_rows"))
     every = F.sha2(F.to_json(F.struct(*[F.col(f"`{c}`") for c in docs.columns])), 256)
     marked = docs.withColumn(digest, every)
     plan = plan_copies(marked.select(F.col(digest).alias("key"), F.col(f"`{source}`").alias("source"), word_count(text).alias("size")),
                        stage, weights)
-    plan = plan.select(F.col("id.key").alias(digest), F.col("copies").cast("int").alias(copies), F.col("n_rows").alias("__rows"))
+    plan = plan.select(F.col("id.key").alias(digest), F.col("copies").cast("int").alias(copies), F.col("n_rows").alias(same))
     taken = marked.join(plan.where(F.col(copies) > 0), digest)
-    single = taken.where(F.col("__rows") == 1)
-    repeated = taken.where(F.col("__rows") > 1).dropDuplicates([digest])
+    single = taken.where(F.col(same) == 1)
+    repeated = taken.where(F.col(same) > 1).dropDuplicates([digest])
     return single.unionByName(repeated).withColumn(
         copies, F.explode(F.array_repeat(F.lit(0), F.col(copies)))).select(*[F.col(f"`{c}`") for c in docs.columns])

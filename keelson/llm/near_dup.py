@@ -28,8 +28,9 @@ copies is one entry everywhere.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -49,7 +50,8 @@ class Forest:
     Documents are linked if ``100 * |A and B| >= percent * |A or B|`` for their
     sets of ``width``-word shingles.  ``trees`` sorted orders begin ``depth``
     places apart.  Each entry meets its ``neighbours`` next entries and the
-    ``centres`` of its region; a region shares ``region_depth`` places.
+    ``centres`` of its region; a region shares ``region_depth`` places, or more
+    in large collections (``for_rows``).
     """
 
     width: int = 5
@@ -60,6 +62,10 @@ class Forest:
     centres: int = 16
     region_depth: int = 3
 
+    def for_rows(self, rows: int) -> Forest:
+        """With regions so deep that of ``rows`` unrelated documents hardly any share one by chance."""
+        return replace(self, region_depth=max(self.region_depth, math.ceil(math.log(max(20 * rows, 1), 256))))
+
     @property
     def places(self) -> int:
         return self.trees * self.depth
@@ -270,6 +276,7 @@ def group_documents(docs: DataFrame, stage: Stager, key: str = "doc_id", text: s
     others, and NULL for those without words, which are linked with nothing.
     """
     signed = stage(sign(docs, key, text, how), "signed")
+    how = how.for_rows(signed.count())
     pairs = stage(candidates(signed, how).select("a", "b"), "candidates")
     crowd = stage(crowded(signed, how), "crowded")
     wanted = pairs.select(F.col("a").alias("set_id")).unionByName(pairs.select(F.col("b").alias("set_id"))).unionByName(crowd)

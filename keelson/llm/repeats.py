@@ -266,11 +266,26 @@ def _left(raw: bytes, runs: list[tuple[int, int]]) -> bytes:
     return b"".join([*kept, raw[at:]])
 
 
+def _text_left(raw: bytes, runs: list[tuple[int, int]]) -> str:
+    """The text without the characters that lie wholly inside the runs."""
+    inner = lambda at: at < len(raw) and raw[at] & 0xC0 == 0x80
+    whole = []
+    for begin, end in runs:
+        while inner(begin):
+            begin += 1
+        while inner(end):
+            end -= 1
+        if begin < end:
+            whole.append((begin, end))
+    return _left(raw, whole).decode()
+
+
 def report(docs: DataFrame, length: int, stage: Stager, key: str = "doc_id", text: str = "text") -> DataFrame:
     """What removing all repeated strings does to each document.
 
-    ``(key, n_bytes, n_removed, n_spans, kept_sha256)``: bytes before, bytes
-    removed, maximal removed runs, and the digest of the bytes left.  A byte
+    ``(key, n_bytes, n_removed, n_spans, kept_sha256, text)``: bytes before,
+    bytes removed, maximal removed runs, the digest of the bytes left, and the
+    text left, where a character that is only partly covered stays.  A byte
     goes if any string of ``length`` bytes that covers it occurs elsewhere
     too.  NULL texts are empty.
     """
@@ -282,14 +297,15 @@ def report(docs: DataFrame, length: int, stage: Stager, key: str = "doc_id", tex
             for value, spans in zip(batch.column(1), batch.column(2)):
                 raw = value.as_buffer().to_pybytes() if value.is_valid else b""
                 runs = _runs(spans, length)
-                rows.append((len(raw), sum(e - b for b, e in runs), len(runs), hashlib.sha256(_left(raw, runs)).hexdigest()))
-            made = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.string()))]
+                rows.append((len(raw), sum(e - b for b, e in runs), len(runs), hashlib.sha256(_left(raw, runs)).hexdigest(),
+                             _text_left(raw, runs)))
+            made = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string()))]
             if rows:
-                yield pa.RecordBatch.from_arrays([batch.column(0), *made], names=["key", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
+                yield pa.RecordBatch.from_arrays([batch.column(0), *made], names=["key", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text"])
 
     kind = marked.schema["key"].dataType.simpleString()
     return marked.select("key", "text", "repeats").mapInArrow(
-        run, f"key {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string").withColumnRenamed("key", key)
+        run, f"key {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, text string").withColumnRenamed("key", key)
 
 
 def cut_repeats(docs: DataFrame, length: int, stage: Stager, text: str = "text", size: str | None = None) -> DataFrame:
@@ -311,17 +327,7 @@ def cut_repeats(docs: DataFrame, length: int, stage: Stager, text: str = "text",
             if not runs:
                 out.append(value.as_py())
                 continue
-            raw = value.as_buffer().to_pybytes()
-            inner = lambda at: at < len(raw) and raw[at] & 0xC0 == 0x80
-            whole = []
-            for begin, end in runs:
-                while inner(begin):
-                    begin += 1
-                while inner(end):
-                    end -= 1
-                if begin < end:
-                    whole.append((begin, end))
-            out.append(_left(raw, whole).decode())
+            out.append(_text_left(value.as_buffer().to_pybytes(), runs))
         return {text: pa.array(out, pa.string())}
 
     cleaned = add_columns(packed, source, make, [T.StructField(text, T.StringType())])

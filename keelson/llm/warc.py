@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelson.llm.texts import free_name
+
 #: Payloads shorter than this are always stored whole.
 LEAST_REVISIT_BYTES = 1000
 
@@ -37,12 +39,13 @@ def find_revisits(pages: DataFrame, key: str = "page_id", payload: str = "html")
     ``LEAST_REVISIT_BYTES`` bytes, the one with the largest key is stored and
     the others refer to it; for all other pages it is NULL.
     """
+    digest, stored = free_name(pages, "payload_digest"), free_name(pages, "stored_page")
     body = F.coalesce(F.col(f"`{payload}`"), F.lit("")).cast("binary")
-    marked = pages.withColumn("__digest", F.when(F.length(body) >= LEAST_REVISIT_BYTES, F.sha2(body, 256)))
-    stored = (marked.where("__digest IS NOT NULL").groupBy("__digest")
-              .agg(F.max(key).alias("__stored"), F.count(F.lit(1)).alias("__n")).where("__n > 1").drop("__n"))
-    return marked.join(stored, "__digest", "left").withColumn(
-        "refers_to", F.when(~F.col(key).eqNullSafe(F.col("__stored")), F.col("__stored"))).drop("__digest", "__stored")
+    marked = pages.withColumn(digest, F.when(F.length(body) >= LEAST_REVISIT_BYTES, F.sha2(body, 256)))
+    largest = marked.where(F.col(digest).isNotNull()).groupBy(digest).agg(
+        F.max(key).alias(stored), F.count(F.lit(1)).alias("n")).where("n > 1").select(digest, stored)
+    return marked.join(largest, digest, "left").withColumn(
+        "refers_to", F.when(~F.col(key).eqNullSafe(F.col(stored)), F.col(stored))).drop(digest, stored)
 
 
 def _line(value: str | None) -> str:

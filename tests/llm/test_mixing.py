@@ -55,3 +55,9 @@ def test_odd_rows(spark, stage):
     assert got.count() == docs.count() and got.where("taken > 3 * size").isEmpty()
     assert mixing.mix(docs.withColumnRenamed("lang", "row_digest"), stage).count() > 0
     assert mixing.mix_report(docs.limit(0), stage).count() == 0 == mixing.mix(docs.limit(0), stage).count()
+
+
+def test_mix_keeps_columns_with_working_names(spark, stage):
+    docs = spark.createDataFrame(rows(["a b c", "d e", "f"] * 5), SCHEMA).withColumnRenamed("lang", "same_rows").withColumn("__rows", F.lit(1))
+    got = mixing.mix(docs, stage)
+    assert got.columns == docs.columns and got.count() > 0

@@ -96,3 +96,13 @@ def test_links_do_not_depend_on_the_number_of_centres(spark, stage):
     got = near_dup.report(docs, stage, how=how).collect()
     assert all(groups([original, t], 3, 85)[1][1] == 1 for t in texts)
     assert {r.component_id for r in got} == {1}
+
+
+def test_unrelated_documents_are_not_crowded_by_chance(spark, stage):
+    shallow = near_dup.Forest(region_depth=1)
+    docs = spark.createDataFrame(rows([prose(i, 30) for i in range(1500)]), SCHEMA)
+    signed = stage(near_dup.sign(docs, "doc_id", "text", shallow), "signed")
+    assert near_dup.crowded(signed, shallow).count() > 1000
+    deep = shallow.for_rows(1500)
+    assert deep.region_depth == 2 and near_dup.crowded(signed, deep).count() < 15
+    assert near_dup.Forest().for_rows(50_000_000).region_depth == 4

@@ -25,6 +25,12 @@ def test_archive_round_trip(spark, tmp_dir):
     assert warc.archive_pages(none, f"{tmp_dir}/b", "2026-01-01T00:00:00Z").count() == 0
 
 
+def test_revisits_keep_columns_with_working_names(spark):
+    pages = spark.createDataFrame([(1, "x" * 2000, "a", 5), (2, "x" * 2000, "b", 6)], "page_id long, html string, payload_digest string, stored_page int")
+    got = {tuple(r) for r in warc.find_revisits(pages).select(*pages.columns, "refers_to").collect()}
+    assert got == {(1, "x" * 2000, "a", 5, 2), (2, "x" * 2000, "b", 6, None)}
+
+
 def test_damaged_archives_are_errors():
     record = warc.make_record("1", "u", b"payload", None, "2026-01-01T00:00:00Z")
     assert list(warc.inflate_members(memoryview(record * 2), step=7)) == [gzip.decompress(record)] * 2

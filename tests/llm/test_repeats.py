@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from keelson.llm import chunk_dedup, repeats
@@ -34,8 +36,11 @@ def removed(texts: list[str | None], length: int) -> list[tuple]:
 def test_against_brute_force(spark, stage, monkeypatch, length, piece):
     monkeypatch.setattr(repeats, "PIECE", piece)
     docs = spark.createDataFrame(rows(TEXTS), SCHEMA)
-    got = sorted(tuple(r) for r in repeats.report(docs, length, stage).collect())
-    assert got == [(i + 1, *r) for i, r in enumerate(removed(TEXTS, length))]
+    found = sorted(repeats.report(docs, length, stage).collect())
+    assert [tuple(r)[:5] for r in found] == [(i + 1, *r) for i, r in enumerate(removed(TEXTS, length))]
+    for r in found:  # of partly covered characters, the text keeps what the bytes lose
+        left = len(r.text.encode()) - (r.n_bytes - r.n_removed)
+        assert 0 <= left <= 2 * r.n_spans and (left or hashlib.sha256(r.text.encode()).hexdigest() == r.kept_sha256)
 
 
 def test_cut_keeps_rows_and_columns(spark, stage):
@@ -59,3 +64,25 @@ def test_chunks_resist_shifts(spark, stage):
     assert got[5].text == prose(9, 300) and got[5].n_repeated == 0
     assert got[3].text == got[4].text == "" and got[3].n_chunks == 0
     assert chunk_dedup.drop_repeated_chunks(docs.limit(0), stage).count() == 0
+
+
+def test_chunks_equal_a_plain_pass_and_keep_characters_whole(spark, stage):
+    words = ["größe", "naïve", "病假", "łódź", "ñandú", "𝔘nd", "été"]
+    r = random.Random(4)
+    common = [" ".join(r.choices(words, k=60)) for _ in range(4)]
+    texts = [" ".join([r.choice(words), *r.sample(common, 2), r.choice(words)]) for _ in range(40)] + ["é" * 5000, "病" * 5000, None]
+    how, seen, want = chunk_dedup.Chunking(), set(), []
+    for text in texts:
+        raw = (text or "").encode()
+        kept, begin = [], 0
+        for end in chunk_dedup.chunk(np.frombuffer(raw, np.uint8), np.array([0, len(raw)]), how)[0]:
+            part = raw[begin:end].decode()  # an error if a character is cut
+            if end - begin < how.least or part not in seen:
+                kept.append(part)
+            if end - begin >= how.least:
+                seen.add(part)
+            begin = end
+        want.append("".join(kept))
+    got = sorted(chunk_dedup.drop_repeated_chunks(spark.createDataFrame(rows(texts), SCHEMA), stage).collect(), key=lambda x: x.doc_id)
+    assert [x.text for x in got] == want and sum(x.removed_bytes for x in got) > 5000
+    assert all(len(x.text.encode()) == x.n_bytes - x.removed_bytes for x in got)
