@@ -8,9 +8,11 @@ result to the shared work area, so a lost executor costs one stage at most.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keelson.llm import bpe, mixing, near_dup, repeats, toxicity
 from keelson.llm.jobs import tokenizer_file
+from keelson.llm.texts import free_name
 from keelson.operators.stage import Stager
 from keelson.session import run_dir
 from keelson.sources import read_table
@@ -22,7 +24,8 @@ PASSAGE_BYTES = 200
 def drop_toxic(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents whose toxicity is below one half; the model learns from the table ``labels``."""
     model = toxicity.train(docs, read_table(spark, base, "labels"))
-    return toxicity.score(docs, model, into="toxicity").where("toxicity < 0.5").select(*docs.columns)
+    score = free_name(docs, "toxicity")
+    return toxicity.score(docs, model, into=score).where(F.col(score) < 0.5).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
