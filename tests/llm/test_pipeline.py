@@ -44,7 +44,8 @@ def test_each_stage_keeps_what_it_should(spark, tmp_dir):
         assert left.columns == docs.columns and {x.doc_id for x in left.collect()} == clean, name
     after = {x.doc_id: x for x in left.collect()}
     assert {x.toxicity for x in after.values()} == {0.25}  # the input's own column
-    assert all(passage not in after[i].text and prose(s, 60) in after[i].text for i, s in ((1002, 2000), (1003, 3000)))
+    for i, s in ((1002, 2000), (1003, 3000)):  # letters next to the passage may be equal by chance and go, too
+        assert passage[10:-10] not in after[i].text and prose(s, 60)[:-10] in after[i].text
     assert after[0].text == texts[0] and after[2000].text is None
 
     mixed = stages["source_mix"](spark, left, tmp_dir)
