@@ -25,6 +25,9 @@ LEAST_REVISIT_BYTES = 1000
 
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
+#: Bytes after which a task starts its next archive file.
+ARCHIVE_BYTES = 256 << 20
+
 #: Payload bytes after which the reader hands on the records it has.
 BATCH_BYTES = 8 << 20
 
@@ -69,9 +72,12 @@ def make_record(key: str, uri: str | None, payload: bytes, refers_to: str | None
 
 
 def write_archives(pages: DataFrame, path: str, date: str, key: str = "page_id", url: str = "url", payload: str = "html",
-                   records_per_file: int = 20_000) -> None:
+                   archive_bytes: int = ARCHIVE_BYTES) -> None:
     """Write one record per page to archive files in the new folder ``path``.
 
+    A file takes records until the next one would carry it past
+    ``archive_bytes``; only a single record larger than that makes a larger file.
+
     ``pages`` has ``refers_to`` from ``find_revisits``; NULL payloads are
     empty and ``date`` is the capture time for the headers
     (``2026-01-31T00:00:00Z``).  Spark's text writer puts the bytes into
@@ -84,17 +90,23 @@ def write_archives(pages: DataFrame, path: str, date: str, key: str = "page_id",
                          F.col("refers_to").cast("string"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        archive = filled = 0
         for batch in batches:
             for i in range(0, batch.num_rows, 256):
-                members = []
+                members, archives = [], []
                 for k, uri, body, to in zip(*(c.to_pylist() for c in batch.slice(i, 256).columns)):
                     member = make_record(_line(k), uri, body or b"", to, date)
-                    members.append((member if member[-1] == 0 else member + empty)[:-1])
-                yield pa.RecordBatch.from_arrays([pa.array(members, pa.binary())], names=["value"])
+                    member = member if member[-1] == 0 else member + empty
+                    if filled and filled + len(member) > archive_bytes:
+                        archive, filled = archive + 1, 0
+                    filled += len(member)
+                    members.append(member[:-1])
+                    archives.append(archive)
+                yield pa.RecordBatch.from_arrays([pa.array(members, pa.binary()), pa.array(archives, pa.int32())],
+                                                 names=["value", "archive"])
 
-    members = given.mapInArrow(run, "value binary")
-    members.select(F.col("value").cast("string")).write.option("lineSep", "\0").option(
-        "maxRecordsPerFile", records_per_file).text(path)
+    members = given.mapInArrow(run, "value binary, archive int")
+    members.select(F.col("value").cast("string"), "archive").write.partitionBy("archive").option("lineSep", "\0").text(path)
 
 
 def inflate_members(archive: memoryview, step: int = 1 << 16) -> Iterator[bytes]:
@@ -146,7 +158,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
     ``payload_bytes`` and the hexadecimal ``payload_digest`` are those of the
     full payload; ``payload`` is NULL for revisits.  Each archive file is one
-    row for Spark's file reader, so files should stay well below 2 GB.
+    row for Spark's file reader, which is why the writer bounds their size.
     """
     names = [part.split()[0] for part in RECORDS.split(", ")]
     schema = pa.schema([(n, pa.int64() if n == "payload_bytes" else pa.binary() if n == "payload" else pa.string()) for n in names])

@@ -25,6 +25,21 @@ def test_archive_round_trip(spark, tmp_dir):
     assert warc.archive_pages(none, f"{tmp_dir}/b", "2026-01-01T00:00:00Z").count() == 0
 
 
+def test_archives_are_bounded_by_bytes(spark, tmp_dir):
+    # Hexadecimal digests hardly compress, so records stay about as different in size as the pages.
+    noise = lambda i, n: "".join(hashlib.sha256(f"{i} {j}".encode()).hexdigest() for j in range(n))
+    html = {i: noise(i, 1 + 40 * (i % 7)) for i in range(60)} | {60: noise(60, 2000)}
+    pages = spark.createDataFrame([(i, "u", t) for i, t in html.items()], "page_id long, url string, html string")
+    warc.write_archives(warc.find_revisits(pages).coalesce(1), f"{tmp_dir}/a", "2026-01-01T00:00:00Z", archive_bytes=30_000)
+    files = spark.read.format("binaryFile").load(f"{tmp_dir}/a").select("length", "content").collect()
+    assert len(files) > 5
+    assert all(f.length <= 30_000 or len(list(warc.inflate_members(memoryview(f.content)))) == 1 for f in files)
+    assert sum(f.length > 30_000 for f in files) == 1
+    got = warc.read_archives(spark, f"{tmp_dir}/a").select("record_id", "payload").collect()
+    assert {r.record_id: bytes(r.payload).decode() for r in got} == {f"urn:page:{i}": t for i, t in html.items()}
+    assert len(got) == len(html)
+
+
 def test_revisits_keep_columns_with_working_names(spark):
     pages = spark.createDataFrame([(1, "x" * 2000, "a", 5), (2, "x" * 2000, "b", 6)], "page_id long, html string, payload_digest string, stored_page int")
     got = {tuple(r) for r in warc.find_revisits(pages).select(*pages.columns, "refers_to").collect()}
