@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.operators import changes as C
+from keelson.operators import transactions as X
 from keelson.operators.identity import assign_identity
 from keelson.operators.running import previous_in_key, running_max
-from keelson.plans._io import Tables, new_run
-from keelson.sources import write_version
+from keelson.plans._io import Tables, lasting_log, new_run
+from keelson.sources import append, write_version
 
 APPROVE_LEAVE_SQL = """
 SELECT l.leave_id, l.staff_id, l.start_date, l.end_date, l.reason,
@@ -94,6 +95,24 @@ def salary_change_merge(spark: SparkSession, base: str) -> DataFrame:
     return write_version(merged, f"{new_run(spark, 'salary_change_merge')}/salaries")
 
 
+def commit_salary_batches(spark: SparkSession, base: str, log: str | None = None) -> DataFrame:
+    """Apply the salary change feed batch by batch, each as a whole or not at all; report every batch.
+
+    The salaries after all committed batches are written as a new table
+    version.  The changes of undone batches go to the folder ``log`` (by
+    default one in the work area that all runs share), with the change at
+    which their batch failed.
+    """
+    t = Tables(spark, base)
+    root = new_run(spark, "commit_salary_batches")
+    feed = t.salary_changes.dropDuplicates(["change_seq"])
+    verdicts = write_version(X.judge_batches(feed, t.salaries, f"{root}/_judged"), f"{root}/batches")
+    write_version(C.merge_salary_changes(t.salaries, X.last_committed(feed, verdicts)), f"{root}/salaries")
+    undone = feed.join(verdicts.where("NOT committed").select("batch_id", "failed_seq"), "batch_id")
+    append(undone.withColumn("undone_at", F.current_timestamp()), log or lasting_log(spark, "undone_salary_changes"))
+    return verdicts.select("batch_id", "changes", "committed", "failed_seq")
+
+
 def recalc_net_pay(spark: SparkSession, base: str) -> DataFrame:
     """Overwrite net pay of every payslip of each updated salary; write a new payslips version."""
     t = Tables(spark, base)
