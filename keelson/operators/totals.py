@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from keelson.functions import active_threshold
 from keelson.operators.integrity import attendance_rules, verdict
 from keelson.operators.reports import ABSENT, PRESENT
+from keelson.operators.spread import PART, busy_keys, look_up
 
 PAY_TYPE = "decimal(18,2)"
 
@@ -146,25 +147,28 @@ def gate_attendance(attendance: DataFrame, staff: DataFrame, limits: DataFrame,
     rejected when the ABSENT rows admitted before it (``prior`` ones,
     ``(staff_id, absences)``, included) reach the threshold.  So each staff
     member has one row after which all others are refused.  It is found from
-    counts per hour of arrival (``chunk``) and joined back, and no window
+    counts per hour of arrival (``chunk``) and joined back, and no task
     holds all rows of a busy staff member.  A limit of 0 refuses every row.
     Returns every input row with ``verdict`` in admitted / rejected / invalid.
     """
-    checked, rules = attendance_rules(attendance, staff)
-    checked = verdict(checked, rules, list(attendance.columns))
+    busy = busy_keys(attendance, "staff_id")
+
+    def check(rows: DataFrame) -> DataFrame:
+        return verdict(*attendance_rules(rows, staff, busy), [*attendance.columns, PART])
+
     limit = threshold_value(limits, rule_key)
     span = chunk if chunk is not None else F.date_trunc("hour", F.col("recorded_at"))
-    absences = checked.where(F.col("accepted") & (F.col("status") == F.lit(ABSENT)))
+    absences = check(attendance.where(F.col("status") == F.lit(ABSENT))).where("accepted")
     cutoffs = limit_cutoffs(absences, limit, span, prior)
     at = F.struct("recorded_at", "attendance_id")
-    joined = checked.join(cutoffs, F.col("staff_id") == F.col("of"), "left")
-    split = F.col("accepted") & F.coalesce((at == F.col("cutoff")) & (F.col("copies") > F.col("left")), F.lit(False))
+    split = F.col("accepted") & F.coalesce(
+        (F.col("status") == F.lit(ABSENT)) & (at == F.col("cutoff")) & (F.col("copies") > F.col("left")), F.lit(False))
     refused = F.coalesce(limit <= 0, F.lit(False)) | (F.col("of").isNotNull() & (F.col("cutoff").isNull() | (at > F.col("cutoff"))))
     label = F.when(~F.col("accepted"), "invalid").when(refused, "rejected").otherwise("admitted")
-    plain = joined.where(~split).select(*attendance.columns, label.alias("verdict"))
+    plain = look_up(check(attendance), "staff_id", cutoffs, "of", busy).where(~split).select(*attendance.columns, label.alias("verdict"))
     # Exact copies of the cutoff row are counted one by one.
     copy = F.row_number().over(Window.partitionBy("staff_id").orderBy("attendance_id"))
-    copies = joined.where(split).withColumn("copy", copy).select(
+    copies = look_up(absences, "staff_id", cutoffs, "of", busy).where(split).withColumn("copy", copy).select(
         *attendance.columns, F.when(F.col("copy") > F.col("left"), "rejected").otherwise("admitted").alias("verdict"))
     return plain.unionByName(copies)
 
