@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from keelson.llm import chunk_dedup, repeats
 from tests.llm.conftest import SCHEMA, prose, rows
@@ -86,3 +87,21 @@ def test_chunks_equal_a_plain_pass_and_keep_characters_whole(spark, stage):
     got = sorted(chunk_dedup.drop_repeated_chunks(spark.createDataFrame(rows(texts), SCHEMA), stage).collect(), key=lambda x: x.doc_id)
     assert [x.text for x in got] == want and sum(x.removed_bytes for x in got) > 5000
     assert all(len(x.text.encode()) == x.n_bytes - x.removed_bytes for x in got)
+
+
+def test_a_common_string_is_not_one_task(spark, stage):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        # Nine tenths of the blocks have one string in common; one in a hundred shares its string with nobody.
+        blocks = spark.range(0, 100_000, 1, 16).selectExpr(
+            "id AS text_id", "CASE WHEN id % 10 > 0 THEN 0 WHEN id % 100 = 0 THEN -id - 1 ELSE id % 1000 END AS common", "false AS known")
+        tasks = [r["count"] for r in repeats._in_common(blocks, stage).groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sum(tasks) == 99_000 and max(tasks) < 50_000
