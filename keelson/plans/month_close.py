@@ -23,7 +23,7 @@ from keelson.operators import changes as C
 from keelson.operators import reports as R
 from keelson.operators import totals as T
 from keelson.plans._io import Tables, new_run
-from keelson.sources import append, write_version
+from keelson.sources import append, write_split, write_version
 
 
 def payroll_month_close(spark: SparkSession, base: str, month: str = "2025-12-01") -> DataFrame:
@@ -36,7 +36,7 @@ def payroll_month_close(spark: SparkSession, base: str, month: str = "2025-12-01
 
     arrived = t.attendance.where(F.col("recorded_at") < cutoff_ts)
     decided = T.gate_attendance(arrived, t.staff, t.business_limits)
-    decided.write.partitionBy("verdict").parquet(f"{root}/attendance_gated")
+    write_split(decided, f"{root}/attendance_gated", "verdict")
     gated = spark.read.parquet(f"{root}/attendance_gated")
     admitted = gated.where(F.col("verdict") == "admitted").drop("verdict")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from keelson.operators import bills as B
 from keelson.operators import totals as T
 from keelson.plans._io import Tables, lasting_log, new_run
-from keelson.sources import append, write_version
+from keelson.sources import append, write_split, write_version
 
 RECALC_ATTENDANCE_PAY_SQL = """
 SELECT st.staff_id, count(a.staff_id) AS present_rows,
@@ -119,7 +119,7 @@ def limit_gate(spark: SparkSession, base: str) -> DataFrame:
     """
     t = Tables(spark, base)
     path = f"{new_run(spark, 'limit_gate')}/attendance_gated"
-    T.gate_attendance(t.attendance, t.staff, t.business_limits).write.partitionBy("verdict").parquet(path)
+    write_split(T.gate_attendance(t.attendance, t.staff, t.business_limits), path, "verdict")
     return spark.read.parquet(path).select("attendance_id", "staff_id", "verdict")
 
 
