@@ -12,6 +12,8 @@ import os
 import pytest
 
 from keelson.__main__ import batch_jobs
+from keelson.plans import sites
+from keelson.sources import read_table
 from tests.conftest import data_root
 
 SLOW_PATH = ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "FlatMapGroupsInPandas")
@@ -24,8 +26,13 @@ def plan_of(df) -> str:
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_no_slow_path(spark, name):
-    plan = plan_of(batch_jobs()[name](spark, os.path.join(data_root(), "sf0.001")))
+def test_no_slow_path(spark, monkeypatch, name):
+    base = os.path.join(data_root(), "sf0.001")
+    # The given copy of the remote salaries stands for the remote site.
+    monkeypatch.setattr(sites, "remote_salaries", lambda *_: read_table(spark, base, "salary_replica"))
+    monkeypatch.setattr(sites, "remote_replace", lambda *_: None)
+    address = ["unused"] if name == "sync_replica" else []
+    plan = plan_of(batch_jobs()[name](spark, base, *address))
     assert not [k for k in SLOW_PATH if k in plan]
     if name != "active_rule_join":
         assert "BroadcastNestedLoopJoin" not in plan
